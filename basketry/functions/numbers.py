@@ -22,6 +22,8 @@ def parse_money(col: Column | str) -> Column:
     and any value too large for the type, becomes NULL. Money is kept decimal
     so that sums are exact and independent of partitioning.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    text = strip_space(c.cast("string"))
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(MONEY_TYPE)).cast(MONEY_TYPE)
+    c = (F.col(col) if isinstance(col, str) else col).cast("string")
+    # Most values are already clean; only the rest pay for the Unicode strip.
+    clean = c.rlike(PLAIN_NUMBER)
+    text = F.when(clean, c).otherwise(strip_space(c))
+    return F.when(clean | text.rlike(PLAIN_NUMBER), text.try_cast(MONEY_TYPE)).cast(MONEY_TYPE)

@@ -63,9 +63,12 @@ def first_order_per_customer(orders: DataFrame) -> DataFrame:
     Takes silver orders. Status plays no part; NULL customers and undated
     orders are left out.
     """
-    return (orders.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
+    # min() skips NULL dates, so undated orders drop out in the aggregate
+    # itself; filtering them first would evaluate the date parser twice.
+    return (orders.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
-            .agg(F.min("ordered_at").alias("first_order_at")))
+            .agg(F.min("ordered_at").alias("first_order_at"))
+            .where(F.col("first_order_at").isNotNull()))
 
 
 def reconcile_registration_dates(customers: DataFrame, first_orders: DataFrame) -> DataFrame:
@@ -87,14 +90,16 @@ def silver_customers(raw_customers: DataFrame, raw_orders: DataFrame, as_of: dt.
     Placeholders are added before the dates are reconciled, so they too move
     to their first order date. Name and state are kept as exported.
     """
-    with_placeholders = backfill_unknown_customers(raw_customers, raw_orders, as_of)
+    orders = silver_orders(raw_orders, formats)
+    customer_keys = orders.select(F.col("customer_id").alias("id_cliente"))
+    with_placeholders = backfill_unknown_customers(raw_customers, customer_keys, as_of)
     parsed = with_placeholders.select(
         F.col("id_cliente").alias("customer_id"),
         F.col("nome").alias("customer_name"),
         F.col("estado").alias("state"),
         parse_date_text("data_cadastro", formats).alias("registered_before"),
     )
-    firsts = first_order_per_customer(silver_orders(raw_orders, formats))
+    firsts = first_order_per_customer(orders)
     return (reconcile_registration_dates(parsed, firsts)
             .select("customer_id", "customer_name", "state", "registered_at"))
 

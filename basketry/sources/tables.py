@@ -122,6 +122,31 @@ def table_path(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
+# The key each raw table is spread on: the key its first join uses.
+SPREAD_KEYS = {RAW_CUSTOMERS: "id_cliente", RAW_ORDERS: "id_pedido", RAW_PRODUCTS: "id_produto",
+               RAW_ITEMS: "id_pedido"}
+
+
+def spread_if_narrow(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    Raw tables are parsed with regular expressions, which is CPU work: a table
+    stored as one or two Parquet row groups would be parsed by one or two
+    tasks while the other cores wait. Such a scan is hash-partitioned once on
+    ``key`` into ``spark.sql.shuffle.partitions`` parts, the layout the first
+    join on that key needs anyway, so the join does not shuffle again; the
+    exchange also gives adaptive execution the table's real size before it
+    picks a join strategy. A scan with at least as many partitions as cores,
+    as any large table has, is returned unchanged: at scale this adds nothing.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    return df.repartition(parts, key) if key else df.repartition(parts)
+
+
 def read_raw_tables(spark: SparkSession, root: str) -> RawTables:
     """Read the four raw tables stored under ``root`` (Parquet, one per table).
 
@@ -131,8 +156,8 @@ def read_raw_tables(spark: SparkSession, root: str) -> RawTables:
     frames = {}
     for name in RAW_TABLE_NAMES:
         df = spark.read.parquet(table_path(root, name))
-        frames[name] = df.select(*[df[f.name].cast(f.dataType).alias(f.name)
-                                   for f in RAW_SCHEMAS[name].fields])
+        typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields])
+        frames[name] = spread_if_narrow(typed, SPREAD_KEYS[name])
     return RawTables(frames[RAW_CUSTOMERS], frames[RAW_ORDERS], frames[RAW_PRODUCTS], frames[RAW_ITEMS])
 
 

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.ranking import exact_ratio_key, global_rank
+from basketry.operators.ranking import exact_ratio_keys, global_rank, stage_table
 
 DEFAULT_MIN_SUPPORT = 2
 DEFAULT_BLOCK_SIZE = 64
@@ -108,15 +108,22 @@ def frequent_pairs(pairs: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT) ->
 
 def association_rules(multi: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT,
                       group_cols: Sequence[str] = (), block_size: int = DEFAULT_BLOCK_SIZE,
-                      keep_ratio_parts: bool = False) -> DataFrame:
+                      keep_ratio_parts: bool = False, stage: bool = True) -> DataFrame:
     """Directed rules a -> b and b -> a for every frequent pair.
 
     Columns ``*group_cols, antecedent, consequent, pair_count, support_pct,
     confidence_pct``; with ``keep_ratio_parts`` also ``basket_count`` (f of the
     antecedent), which exact ranking needs. N is attached by a scalar subquery
     (overall) or an equi-join on the group (per group), never a cross join.
+
+    The baskets feed four aggregates (N, item counts and the two pair paths),
+    and Spark would rebuild them, joins included, once for each. With
+    ``stage`` (the default) they are written once to the shared checkpoint
+    folder and all four read that table, which also cuts the lineage.
     """
     keep = list(group_cols)
+    if stage:
+        multi = stage_table(multi, "baskets")
     pairs = frequent_pairs(pair_frequencies(multi, keep, block_size), min_support)
     directed = pairs.select(*keep, F.inline(F.array(
         F.struct(F.col("item_a").alias("antecedent"), F.col("item_b").alias("consequent"), "pair_count"),
@@ -137,16 +144,29 @@ def association_rules(multi: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT,
     return rules.select(*keep, *RULE_COLUMNS, *extra)
 
 
+def with_rule_keys(rules: DataFrame) -> DataFrame:
+    """Add ``_conf_hi`` and ``_conf_lo``, the exact confidence sort keys.
+
+    Sorts evaluate non-column keys again at every comparison, so the keys are
+    computed once per row as columns.
+    """
+    hi, lo = exact_ratio_keys("pair_count", "basket_count")
+    return rules.withColumns({"_conf_hi": hi, "_conf_lo": lo})
+
+
 def rule_order(antecedent: str = "antecedent", consequent: str = "consequent") -> list[Column]:
-    """Confidence descending (as an exact fraction), then antecedent, consequent."""
-    return [exact_ratio_key("pair_count", "basket_count").desc(),
+    """Confidence descending (as an exact fraction), then antecedent, consequent.
+
+    Needs the columns of :func:`with_rule_keys`.
+    """
+    return [F.col("_conf_hi").desc(), F.col("_conf_lo").desc(),
             F.col(antecedent).asc(), F.col(consequent).asc()]
 
 
 def ranked_rules(multi: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT,
                  group_cols: Sequence[str] = (), block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Rules with ``rank`` (1-based, unique, consecutive; per group if given)."""
-    rules = association_rules(multi, min_support, group_cols, block_size, keep_ratio_parts=True)
+    rules = with_rule_keys(association_rules(multi, min_support, group_cols, block_size, keep_ratio_parts=True))
     ranked = global_rank(rules, rule_order(), group_cols)
     return ranked.select(*group_cols, "rank", *RULE_COLUMNS)
 
@@ -159,7 +179,7 @@ def top_rules(multi: DataFrame, k: int, min_support: int = DEFAULT_MIN_SUPPORT,
     its best ``k`` and only those reach the final merge, so no global sort or
     checkpoint is needed for a report of fixed length.
     """
-    rules = association_rules(multi, min_support, (), block_size, keep_ratio_parts=True)
+    rules = with_rule_keys(association_rules(multi, min_support, (), block_size, keep_ratio_parts=True))
     best = rules.orderBy(*rule_order()).limit(k)
     numbered = best.withColumn("rank", F.row_number().over(Window.orderBy(*rule_order())).cast("bigint"))
     return numbered.select("rank", *RULE_COLUMNS)

@@ -31,8 +31,15 @@ FACT_COLUMNS = (
 
 
 def join_items_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Inner equi-join of lines and orders on ``order_id``; NULL never matches."""
-    return items.join(orders, "order_id", "inner")
+    """Inner equi-join of lines and orders on ``order_id``; NULL never matches.
+
+    These are the two largest tables, so the join is planned as a sort-merge
+    join: compressed Parquet can make the lines look small enough to
+    broadcast, and building a hash table of every line in one place is slower
+    than shuffling both sides, which the basket aggregate on ``order_id``
+    then reuses. Adaptive execution still splits skewed partitions.
+    """
+    return items.hint("merge").join(orders, "order_id", "inner")
 
 
 def enrich_products(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ with and without orders. Orders: a padded status, a bad total, an unknown
 customer with an ISO date, no date, and no status. Products: mis-encoded text
 and a bad price. Lines: a bad price, an unknown product, a repeated line and
 an unknown order.
+
+Every row is made up for the tests; the mis-encoded names are corrupted on
+purpose.
 """
 
 CUSTOMERS = [

@@ -1,4 +1,7 @@
-"""Edge cases of the audit, the fact, the filters and the rules."""
+"""Edge cases of the audit, the fact, the filters and the rules.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

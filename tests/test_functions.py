@@ -52,6 +52,7 @@ def test_dates_ignore_session_time_zone(spark):
 
 
 def test_text_repair_is_ordered_and_lossy(spark):
+    # Made-up words, mis-encoded on purpose.
     got = _one(spark, repair_text, ["robÃ´", "João", "SÃO", "pÃ£o", "PromoÃ§Ã£o", "CafÃ©", "ChÃ¡", None])
     assert got == ["robô", "João", "SáO", "pá£o", "Promoção", "Café", "Chá", None]
 
@@ -61,6 +62,7 @@ def test_strip_space_is_unicode_aware(spark):
 
 
 def test_csv_fields(spark):
+    # A made-up CSV line.
     line = 'a,"b, c","say ""hi""",,NA,None,"",x'
     assert _one(spark, parse_line, [line]) == [["a", "b, c", 'say "hi"', None, None, None, None, "x"]]
 

@@ -85,27 +85,36 @@ def build_silver_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # Per-column audits of the cleaning rules over the whole raw tables.
 
+def _money_value(text):
+    return parse_money(text).alias("value")
+
+
+def _repaired_value(text):
+    return repair_text(text).alias("repaired_text")
+
+
+def _parsed_value(text):
+    return parse_date_text(text).alias("parsed")
+
+
 def coerce_numeric_columns(spark: SparkSession, root: str) -> DataFrame:
     raw = read_raw_tables(spark, root)
-    value = lambda c: parse_money(c).alias("value")
-    parts = [cleaning.raw_text_values(raw.products, "preco", value),
-             cleaning.raw_text_values(raw.orders, "valor_total", value),
-             cleaning.raw_text_values(raw.items, "preco_unitario", value)]
+    parts = [cleaning.raw_text_values(raw.products, "preco", _money_value),
+             cleaning.raw_text_values(raw.orders, "valor_total", _money_value),
+             cleaning.raw_text_values(raw.items, "preco_unitario", _money_value)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def repair_text_columns(spark: SparkSession, root: str) -> DataFrame:
     raw = read_raw_tables(spark, root)
-    value = lambda c: repair_text(c).alias("repaired_text")
-    return (cleaning.raw_text_values(raw.products, "nome_produto", value)
-            .unionByName(cleaning.raw_text_values(raw.products, "categoria", value)))
+    return (cleaning.raw_text_values(raw.products, "nome_produto", _repaired_value)
+            .unionByName(cleaning.raw_text_values(raw.products, "categoria", _repaired_value)))
 
 
 def standardize_date_columns(spark: SparkSession, root: str) -> DataFrame:
     raw = read_raw_tables(spark, root)
-    value = lambda c: parse_date_text(c).alias("parsed")
-    return (cleaning.raw_text_values(raw.customers, "data_cadastro", value)
-            .unionByName(cleaning.raw_text_values(raw.orders, "data_pedido", value)))
+    return (cleaning.raw_text_values(raw.customers, "data_cadastro", _parsed_value)
+            .unionByName(cleaning.raw_text_values(raw.orders, "data_pedido", _parsed_value)))
 
 
 def first_order_per_customer(spark: SparkSession, root: str) -> DataFrame:

@@ -50,9 +50,9 @@ def _iso_parts(text: Column) -> Parts:
             F.when(has_time, at(18, 2)).otherwise(zero))
 
 
-MONTH_DAY_YEAR = DateFormat("M/d/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$", _slash_parts(month_first=True))
-ISO_DATE_TIME = DateFormat("yyyy-MM-dd[ HH:mm:ss]", r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$", _iso_parts)
-DAY_MONTH_YEAR = DateFormat("d/M/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$", _slash_parts(month_first=False))
+MONTH_DAY_YEAR = DateFormat("M/d/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}\z", _slash_parts(month_first=True))
+ISO_DATE_TIME = DateFormat("yyyy-MM-dd[ HH:mm:ss]", r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z", _iso_parts)
+DAY_MONTH_YEAR = DateFormat("d/M/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}\z", _slash_parts(month_first=False))
 
 # Tried in this order; the first layout that yields a valid calendar date wins,
 # so '5/7/2022' is 7 May and '17/5/2022' is 17 May.

@@ -60,44 +60,27 @@ def item_frequencies(multi: DataFrame, group_cols: Sequence[str] = ()) -> DataFr
             .agg(F.count(F.lit(1)).alias("basket_count")))
 
 
-def _pairs_in_place(baskets: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Every a < b pair of each sorted ``items`` array, generated where it lies."""
-    anchored = baskets.select(*keep, "items", F.posexplode("items").alias("_pos", "item_a"))
-    return anchored.select(
-        *keep, "item_a",
-        F.explode(F.slice("items", F.col("_pos") + 2, F.size("items"))).alias("item_b"))
-
-
-def _pairs_by_block(baskets: DataFrame, keep: Sequence[str], block_size: int) -> DataFrame:
-    """Pairs of large baskets, one row per pair of item blocks, spread over tasks."""
-    n_blocks = F.ceil(F.size("items") / F.lit(block_size)).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), n_blocks - 1),
-                         lambda i: F.slice("items", i * block_size + 1, block_size))
-    with_blocks = baskets.select(*keep, "order_id", blocks.alias("_blocks"))
-    first = with_blocks.select(*keep, "order_id", "_blocks",
-                               F.posexplode("_blocks").alias("_i", "_left"))
-    block_pairs = first.select(
-        *keep, "order_id", "_i", "_left",
-        F.posexplode(F.slice("_blocks", F.col("_i") + 1, F.size("_blocks"))).alias("_d", "_right"))
-    spread = block_pairs.repartition("order_id", "_i", "_d")
-    within = (spread.where(F.col("_d") == 0)
-              .select(*keep, F.col("_left").alias("items")))
-    within_pairs = _pairs_in_place(within, keep)
-    across = spread.where(F.col("_d") > 0).select(*keep, F.explode("_left").alias("item_a"), "_right")
-    across_pairs = across.select(*keep, "item_a", F.explode("_right").alias("item_b"))
-    return within_pairs.unionByName(across_pairs)
-
-
 def pair_frequencies(multi: DataFrame, group_cols: Sequence[str] = (),
                      block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """``(*group_cols, item_a, item_b, pair_count)`` with item_a < item_b.
 
-    Each basket of k items contributes each of its k(k-1)/2 pairs once.
+    Each basket of k items contributes each of its k(k-1)/2 pairs once. A basket
+    is cut into blocks of ``block_size`` items, usually one; each pair of blocks
+    is a row of its own, and these are spread over all tasks.
     """
     keep = list(group_cols)
-    small = multi.where(F.size("items") <= block_size)
-    large = multi.where(F.size("items") > block_size)
-    pairs = _pairs_in_place(small, keep).unionByName(_pairs_by_block(large, keep, block_size))
+    n_blocks = F.ceil(F.size("items") / F.lit(block_size)).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), n_blocks - 1),
+                         lambda i: F.slice("items", i * block_size + 1, block_size))
+    first = (multi.where(F.size("items") > 0).select(*keep, "order_id", blocks.alias("_blocks"))
+             .select(*keep, "order_id", "_blocks", F.posexplode("_blocks").alias("_i", "_left")))
+    spread = first.select(
+        *keep, "order_id", "_i", "_left",
+        F.posexplode(F.slice("_blocks", F.col("_i") + 1, F.size("_blocks"))).alias("_d", "_right")
+    ).repartition("order_id", "_i", "_d")
+    anchored = spread.select(*keep, "_d", "_right", F.posexplode("_left").alias("_pos", "item_a"))
+    later = F.when(F.col("_d") == 0, F.slice("_right", F.col("_pos") + 2, F.size("_right"))).otherwise(F.col("_right"))
+    pairs = anchored.select(*keep, "item_a", F.explode(later).alias("item_b"))
     return pairs.groupBy(*keep, "item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_count"))
 
 

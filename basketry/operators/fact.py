@@ -1,14 +1,11 @@
 """The order-line fact: lines joined to orders, products and customers.
 
-Join order is chosen for scale. Orders are first widened with their customer
-(a shuffle of orders and customers on ``customer_id``, both far smaller than
-the lines), and only then are lines joined on ``order_id``. Joining lines to
-customers last would re-shuffle the widest table on a key where a few very
-active customers and the NULL-customer placeholder are hot. After the final
-join the fact is hash-partitioned by ``order_id``, which the basket and
-distinct-order aggregates downstream reuse without another exchange. The
-product catalog is small and is left to adaptive execution, which broadcasts
-it once its measured size is under the broadcast threshold.
+Join order is chosen for scale. Orders meet their customers and lines meet their
+products while both are narrow; Spark splits the hot keys of these joins, a few
+very active customers and best-selling products. Lines and orders meet last, on
+``order_id``, so the widest rows are shuffled once, and the basket and
+distinct-order aggregates downstream reuse that partitioning. The product
+catalogue is broadcast by adaptive execution while its measured size allows it.
 
 Nothing is de-duplicated: a key repeated k times in a dimension yields k fact
 lines, exactly as the joins define.
@@ -87,15 +84,13 @@ def order_line_fact(items: DataFrame, orders: DataFrame, products: DataFrame | N
                     customers: DataFrame | None = None) -> DataFrame:
     """Build the fact from silver tables; dimensions are optional.
 
-    Orders meet their customers first (see the module notes), then lines meet
-    orders and products. Measures are zero-filled and ``line_revenue`` added.
+    Orders meet their customers and lines meet their products first, while both
+    are narrow; lines and orders meet last, on the key that baskets reuse. Measures are zero-filled and ``line_revenue`` added.
     Columns follow :data:`FACT_COLUMNS`, less any the inputs do not have.
     """
     wide_orders = enrich_customers(orders, customers) if customers is not None else orders
-    lines = join_items_orders(items, wide_orders)
-    if products is not None:
-        lines = enrich_products(lines, products)
-    lines = line_revenue(zero_fill_measures(lines))
+    lines = enrich_products(items, products) if products is not None else items
+    lines = line_revenue(zero_fill_measures(join_items_orders(lines, wide_orders)))
     ordered = [c for c in FACT_COLUMNS if c in lines.columns]
     rest = [c for c in lines.columns if c not in FACT_COLUMNS]
     return lines.select(*ordered, *rest)

@@ -50,15 +50,16 @@ def kpis(fact: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
 
 
 def kpi_summary(fact: DataFrame) -> DataFrame:
-    """KPIs for the default status selection and for no status filter, in one pass.
+    """KPIs for the default status selection and for no status filter: always two rows.
 
     Each line is counted under 'all', and also under 'default' when its status
-    is non-null, so the fact is scanned once.
+    is non-null, so the fact is scanned once. A selection without lines has zeros.
     """
     selection = F.explode(F.when(F.col("status").isNotNull(), F.array(F.lit("default"), F.lit("all")))
                           .otherwise(F.array(F.lit("all"))))
     tagged = fact.select("order_id", "line_revenue", selection.alias("selection"))
-    return kpis(tagged, ["selection"])
+    both = fact.sparkSession.sql("SELECT explode(array('all', 'default')) AS selection")
+    return both.join(kpis(tagged, ["selection"]), "selection", "left").na.fill(0)
 
 
 def order_month(col: str = "ordered_at") -> Column:

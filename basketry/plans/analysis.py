@@ -106,7 +106,10 @@ def _default_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_order_count(spark: SparkSession, root: str) -> DataFrame:
-    return _default_kpis(spark, root).select("order_count")
+    silver = silver_from_root(spark, root)
+    # Products and customers neither add nor remove orders, so they are not read.
+    fact = filters.filter_by_status(facts.order_line_fact(silver.items, silver.orders))
+    return metrics.kpis(fact).select("order_count")
 
 
 def kpi_total_revenue(spark: SparkSession, root: str) -> DataFrame:

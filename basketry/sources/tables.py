@@ -7,7 +7,6 @@ columns. Both are stored as Parquet folders, one per table, under a root path.
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -15,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.functions.roles import resolve_columns
+
 RAW_CUSTOMERS = "clientes"
 RAW_ORDERS = "pedidos"
 RAW_PRODUCTS = "produtos"
@@ -115,49 +116,24 @@ class SilverTables:
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``; a ``.parquet`` folder or file wins."""
-    root = root.rstrip("/")
-    with_suffix = f"{root}/{name}.parquet"
-    if "://" in root or os.path.exists(with_suffix):
-        return with_suffix
-    return f"{root}/{name}"
-
-
-# The key each raw table is spread on: the key its first join uses.
-SPREAD_KEYS = {RAW_CUSTOMERS: "id_cliente", RAW_ORDERS: "id_pedido", RAW_PRODUCTS: "id_produto",
-               RAW_ITEMS: "id_pedido"}
-
-
-def spread_if_narrow(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
-
-    Raw tables are parsed with regular expressions, which is CPU work: a table
-    stored as one or two Parquet row groups would be parsed by one or two
-    tasks while the other cores wait. Such a scan is hash-partitioned once on
-    ``key`` into ``spark.sql.shuffle.partitions`` parts, the layout the first
-    join on that key needs anyway, so the join does not shuffle again; the
-    exchange also gives adaptive execution the table's real size before it
-    picks a join strategy. A scan with at least as many partitions as cores,
-    as any large table has, is returned unchanged: at scale this adds nothing.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
-    return df.repartition(parts, key) if key else df.repartition(parts)
+    plain = f"{root.rstrip('/')}/{name}"
+    with_suffix = f"{plain}.parquet"
+    return with_suffix if _exists(SparkSession.active(), with_suffix) else plain
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> RawTables:
     """Read the four raw tables stored under ``root`` (Parquet, one per table).
 
-    Columns are selected in their raw order so that extra columns do not leak
-    into the audit or the silver tables.
+    Alternative column names are accepted for the analysis roles. Columns are
+    selected in their raw order; extra columns are left out and absent ones are
+    NULL.
     """
     frames = {}
     for name in RAW_TABLE_NAMES:
-        df = spark.read.parquet(table_path(root, name))
-        typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields])
-        frames[name] = spread_if_narrow(typed, SPREAD_KEYS[name])
+        df = resolve_columns(spark.read.parquet(table_path(root, name)))
+        frames[name] = df.select(*[
+            (df[f.name] if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in RAW_SCHEMAS[name].fields])
     return RawTables(frames[RAW_CUSTOMERS], frames[RAW_ORDERS], frames[RAW_PRODUCTS], frames[RAW_ITEMS])
 
 
@@ -178,12 +154,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read the Parquet table at ``path``; a missing table is empty with ``schema``.
+    """Read the Parquet table at ``path``; one without files, or a missing one, is empty with ``schema``.
 
     A table that exists but cannot be read raises, so corruption stays visible.
     """
     if not _exists(spark, path):
         return empty_table(spark, schema)
+    fs, hadoop_path = _fs_and_path(spark, path)
+    if fs.getContentSummary(hadoop_path).getLength() == 0:
+        return empty_table(spark, schema)
     df = spark.read.parquet(path)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 

@@ -60,28 +60,36 @@ def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     return reader.parquet(landing)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """'.csv' files, each (lote, arquivo) kept at its first arrival only."""
-    return exports.csv_files(stream).dropDuplicates(["lote", "arquivo"])
+def first_deliveries(batch: DataFrame, batch_id: int, out_root: str) -> DataFrame:
+    """'.csv' files of a micro-batch that no earlier batch has, each at its earliest arrival."""
+    known = (read_table_or_empty(batch.sparkSession, f"{out_root.rstrip('/')}/{FILES}", FILE_SCHEMA)
+             .where(F.col("batch_id") != batch_id).select("lote", F.col("file_name").alias("arquivo")))
+    files = exports.csv_files(batch)
+    earliest = files.groupBy("lote", "arquivo").agg(F.min("recebido_em").alias("recebido_em"))
+    return (files.join(earliest, ["lote", "arquivo", "recebido_em"], "left_semi")
+            .dropDuplicates(["lote", "arquivo"]).join(known, ["lote", "arquivo"], "left_anti"))
 
 
 def store_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
-    """Parse one micro-batch of files and store its rows and file outcomes."""
+    """Parse one micro-batch of files once and store its rows and file outcomes."""
     root = out_root.rstrip("/")
-    lines = exports.export_lines(batch)
-    outcomes = exports.file_outcomes(batch, lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    files = first_deliveries(batch, batch_id, out_root).persist()
+    lines = exports.export_lines(files).persist()
+    outcomes = exports.file_outcomes(files, lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     dynamic = {"partitionOverwriteMode": "dynamic"}
     (exports.row_maps(lines, outcomes).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").options(**dynamic).partitionBy("table_name", "batch_id")
      .parquet(f"{root}/{ROWS}"))
     (outcomes.select("batch_id", "lote", "file_name", "table_name", "status", "data_rows", "columns")
      .write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(f"{root}/{FILES}"))
+    lines.unpersist()
+    files.unpersist()
 
 
 def start_export_ingest(stream: DataFrame, out_root: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Start appending arriving files' rows to the raw tables under ``out_root``."""
-    writer = (first_deliveries(stream).writeStream
+    writer = (stream.writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: store_batch(df, batch_id, out_root)))
     if available_now:
@@ -127,7 +135,7 @@ def start_monthly_revenue(stream: DataFrame, out_root: str, checkpoint: str,
         session = df.sparkSession
         write_table(monthly_trend_from_rows(session, out_root), f"{out_root.rstrip('/')}/{TREND}")
 
-    writer = (first_deliveries(stream).writeStream
+    writer = (stream.writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(refresh))
     if available_now:

@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from conftest import write_raw_tables
+from basketry.functions.dates import parse_date_text
 from basketry.operators import baskets as mining
 from basketry.operators import fact as facts
 from basketry.operators import filters, integrity, metrics
@@ -120,3 +121,15 @@ def test_completeness_leaves_out_empty_tables(spark):
 def test_nan_counts_as_null_in_completeness(spark):
     df = spark.createDataFrame([(float("nan"),), (1.0,)], "x double")
     assert metrics.completeness({"t": df}).first().null_cells == 1
+
+
+def test_kpi_summary_has_two_rows_without_lines(spark):
+    fact = spark.createDataFrame([], "order_id long, status string, line_revenue decimal(38,4)")
+    rows = {r.selection: r for r in metrics.kpi_summary(fact).collect()}
+    assert set(rows) == {"all", "default"}
+    assert all(r.order_count == r.line_count == r.total_revenue == 0 for r in rows.values())
+
+
+def test_dates_with_a_trailing_line_break_are_null(spark):
+    df = spark.createDataFrame([("1/5/2023\n",), ("2023-01-05\n",)], "t string")
+    assert [r.d for r in df.select(parse_date_text("t").alias("d")).collect()] == [None, None]

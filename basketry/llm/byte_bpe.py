@@ -32,7 +32,9 @@ from sentencepiece import sentencepiece_model_pb2
 from basketry.llm.text_hashing import bounded_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PARTS = 200_000
+CACHED_PARTS = 100_000
+SLICE_IDS = 1 << 18
+SLICE_BYTES = 1 << 20
 
 
 def byte_characters() -> list[str]:
@@ -131,18 +133,26 @@ def _encode_array(codec: ByteBpe, texts: pa.Array) -> pa.Array:
     """Encode texts in slices of bounded size, so that one batch of long texts needs little memory."""
     column = pa.RecordBatch.from_arrays([texts], ["text"])
     ids, lengths = zip(*(codec.encode([x or "" for x in part.column(0).to_pylist()])
-                         for part in bounded_slices([column])), strict=True)
+                         for part in bounded_slices([column], max_bytes=SLICE_BYTES)), strict=True)
     offsets = np.concatenate(([0], np.cumsum(np.concatenate(lengths))))
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
 
 
 def _decode_array(codec: ByteBpe, rows: pa.Array) -> pa.Array:
-    ids = rows.flatten()
-    content, ends = codec.decode(ids.drop_null().to_numpy())
-    present = np.concatenate(([0], np.cumsum(ids.is_valid().to_numpy(zero_copy_only=False))))
+    """Decode rows of ids in slices of about ``SLICE_IDS`` ids, or one row."""
     sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
-    offsets = ends[present[np.concatenate(([0], np.cumsum(sizes)))]].astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+    ends, start, decoded = np.cumsum(sizes, dtype=np.int64), 0, [pa.array([], pa.binary())]
+    while start < len(rows):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_IDS, "right")))
+        ids = rows.slice(start, stop - start).flatten()
+        content, byte_ends = codec.decode(ids.drop_null().to_numpy())
+        present = np.concatenate(([0], np.cumsum(ids.is_valid().to_numpy(zero_copy_only=False))))
+        offsets = byte_ends[present[np.concatenate(([0], ends[start:stop] - done))]].astype(np.int32)
+        decoded.append(pa.Array.from_buffers(pa.binary(), stop - start,
+                                             [None, pa.py_buffer(offsets), pa.py_buffer(content)]))
+        start = stop
+    return pa.concat_arrays(decoded)
 
 
 class Tokenizer:

@@ -10,12 +10,13 @@ documents form a component, named by its smallest identifier.
 2. Documents with equal sets form one class; only its smallest identifier goes on.
 3. Four registers at a time give 32 band values; classes that share one are
    candidates. A linked pair is missed with a probability below one in 100,000.
-4. Groups of candidates are never paired off as a whole. Members are compared
-   with a few pivots of their group; a group is done when its members are in one
-   component or have all been pivots. So a group of copies costs as many pairs as
-   it has members, and no link between different components goes unchecked.
-5. A pair's similarity is first estimated by likelihood from both sketches, then
-   confirmed on the full sets.
+4. Groups of candidates are never paired off as a whole. Each member is first
+   compared with its group's pivot: the pair's similarity is estimated by
+   likelihood from both sketches, then confirmed on the full sets. A group is done
+   when its other members are in one component, as groups of copies mostly are.
+5. Members of other groups are put on shelves of bounded size with their
+   neighbours. A task compares the full sets on two shelves that share a band
+   value, and returns only links that join components.
 
 Odd input: null and empty texts, and texts without words, have an empty set and
 are linked with nothing. Rows with a null identifier are returned, unlinked.
@@ -30,6 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -45,7 +47,8 @@ BASE = 1.001
 RATE = 20.0
 LARGEST = (1 << 16) - 1
 ESTIMATE_AT_LEAST = 0.55
-PIVOT_GROWTH = 8
+SHELF_SHINGLES = 1 << 17
+SETTLED_DOCUMENTS = 100
 _IN_WORD = word_table()
 
 
@@ -142,16 +145,10 @@ def _estimate(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series)
     return pd.Series(np.concatenate([*parts, np.empty(0)]))
 
 
-def _pivot_pairs(members: DataFrame, slots: int) -> DataFrame:
-    """Pairs of each group's members and pivots that are in different components.
-
-    A group's members fall into ``slots`` slots by a hash; each slot's smallest member is a pivot.
-    """
-    pivots = (members.groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("slot"))
-              .agg(F.min(F.struct("doc_id", "component")).alias("pivot"))
-              .select("band", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.component").alias("its")))
-    return (members.join(pivots, "band").where("component != its")
-            .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
+def _with_pivots(bands: DataFrame) -> DataFrame:
+    """Members of groups of two or more; a group's pivot is its smallest member."""
+    groups = bands.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+    return bands.join(groups.where("pivot < last").drop("last"), "band")
 
 
 def _confirmed(pairs: DataFrame, profiles: DataFrame, sets: DataFrame) -> DataFrame:
@@ -171,12 +168,6 @@ def _confirmed(pairs: DataFrame, profiles: DataFrame, sets: DataFrame) -> DataFr
             .select("a", "b"))
 
 
-def _relabelled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    found = roots.select(F.col("node").alias("component"), "root")
-    return members.join(found, "component", "left").select(
-        "band", "doc_id", F.coalesce("root", "component").alias("component"))
-
-
 def _open_groups(members: DataFrame) -> DataFrame:
     """Members of groups that still hold more than one component."""
     still = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -184,6 +175,72 @@ def _open_groups(members: DataFrame) -> DataFrame:
     return members.join(still, "band", "left_semi")
 
 
+def _shelves(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(doc_id, component, settled, shelf)``: neighbours share shelves of about ``SHELF_SHINGLES`` shingles.
+
+    A document's neighbourhood is the largest of its groups. Large components have
+    shelves of their own, marked ``settled``, as their members need no comparison.
+    """
+    crowds = members.groupBy("band").agg(F.count("*").alias("crowd"))
+    homes = (members.join(crowds, "band").groupBy("doc_id", "component")
+             .agg(F.max(F.struct("crowd", "band")).getField("band").alias("home")).join(sizes, "doc_id"))
+    large = (homes.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") >= SETTLED_DOCUMENTS)
+             .select("component", F.col("component").alias("settled")))
+    placed = homes.join(large, "component", "left").withColumn("place", F.xxhash64("home", "settled"))
+    slots = placed.groupBy("place").agg(F.ceil(F.sum("n_shingles") / SHELF_SHINGLES).alias("slots"))
+    return placed.join(slots, "place").select(
+        "doc_id", "component", "settled",
+        F.xxhash64("place", F.pmod(F.xxhash64("doc_id"), F.col("slots"))).alias("shelf"))
+
+
+def _shelf_pairs(members: DataFrame, shelves: DataFrame) -> DataFrame:
+    """``(low, high)``: shelves with members of one group, less pairs within one settled component."""
+    held = (members.select("band", "doc_id").join(shelves, "doc_id").groupBy("band", "shelf", "settled")
+            .agg(F.count("*").alias("n")))
+    return (held.alias("x").join(held.alias("y"), "band")
+            .where("x.shelf < y.shelf OR (x.shelf = y.shelf AND x.n > 1)")
+            .where("x.settled IS NULL OR y.settled IS NULL OR x.settled != y.settled")
+            .select(F.col("x.shelf").alias("low"), F.col("y.shelf").alias("high")).distinct())
+
+
+def joining_links(low: int, high: int, table: pa.Table) -> list[tuple[int, int]]:
+    """Links between documents of two shelves, or within one, that join different components."""
+    table = table.combine_chunks()
+    sizes = pc.list_value_length(table["shingles"]).to_numpy()
+    distinct, codes = np.unique(pc.list_flatten(table["shingles"]).to_numpy(), return_inverse=True)
+    begins = np.concatenate(([0], np.cumsum(sizes)))
+    ids, label, shelf = (table[c].to_numpy().copy() for c in ("doc_id", "component", "shelf"))
+    links = []
+    others = np.flatnonzero(shelf == high)
+    theirs = np.concatenate([codes[begins[k]:begins[k + 1]] for k in others])
+    starts = np.concatenate(([0], np.cumsum(sizes[others])[:-1]))
+    for k in np.flatnonzero(shelf == low):
+        if (label[others] == label[k]).all():
+            continue
+        mine = np.zeros(len(distinct), bool)
+        mine[codes[begins[k]:begins[k + 1]]] = True
+        shared = np.add.reduceat(mine[theirs], starts, dtype=np.int64)
+        similar = others[100 * shared >= SIMILARITY_PERCENT * (sizes[k] + sizes[others] - shared)]
+        found, first = np.unique(label[similar], return_index=True)
+        links += [(int(ids[k]), int(ids[similar[j]])) for c, j in zip(found, first, strict=True) if c != label[k]]
+        label[np.isin(label, found)] = label[k]
+    return links
+
+
+def _shelf_links(key: tuple, table: pa.Table) -> pa.Table:
+    links = joining_links(key[0].as_py(), key[1].as_py(), table)
+    return pa.table({name: pa.array([x[k] for x in links], pa.int64()) for k, name in enumerate("ab")})
+
+
+def _links_across_shelves(members: DataFrame, profiles: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+    """Links that join components of groups which their pivots left apart."""
+    shelves = work.store(_shelves(members, profiles.select("doc_id", "n_shingles")))
+    pairs = _shelf_pairs(members, shelves)
+    tasks = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("shelf"))
+    return (tasks.join(shelves.drop("settled").join(sets, "doc_id"), "shelf")
+            .groupBy("low", "high").applyInArrow(_shelf_links, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)``: a verdict for every row of ``docs``.
 
@@ -199,25 +256,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = (filled.drop("set_digest").join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
                .dropDuplicates(["doc_id"]))
     bands = leaders.select("doc_id", "sketch").mapInArrow(_band_rows, "band long, doc_id long")
-    members = work.store(_open_groups(bands.withColumn("component", F.col("doc_id"))))
+    members = work.store(_with_pivots(bands))
     candidates = members.select("doc_id").distinct()
     leaders = work.store(leaders.join(candidates, "doc_id", "left_semi"))
     sets = work.store(texts.join(leaders.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                       .mapInArrow(_set_rows, "doc_id long, shingles array<long>"))
-    links, slots = None, 1
-    while not members.isEmpty():
-        found = work.store(_confirmed(_pivot_pairs(members, slots), leaders, sets))
-        links = found if links is None else links.union(found)
-        roots = connected_components(links, work)
-        pivots = members.groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(slots))).agg(F.min("doc_id").alias("doc_id"))
-        rest = members.join(pivots.select("band", "doc_id"), ["band", "doc_id"], "left_anti")
-        start = rest.select("band", "doc_id", F.col("doc_id").alias("component"))
-        following = work.store(_open_groups(_relabelled(start, roots)))
-        work.drop(members)
-        members, slots = following, slots * PIVOT_GROWTH
-    if links is not None:
-        classes = (classes.join(roots.select(F.col("node").alias("class_id"), "root"), "class_id", "left")
-                   .select("set_digest", F.coalesce("root", "class_id").alias("class_id")))
+    others = members.where("doc_id != pivot")
+    links = work.store(_confirmed(others.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct(),
+                                  leaders, sets))
+    roots = connected_components(links, work)
+    labels = roots.select(F.col("node").alias("doc_id"), "root")
+    apart = work.store(_open_groups(others.join(labels, "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("root", "doc_id").alias("component"))))
+    links = links.union(work.store(_links_across_shelves(apart, leaders, sets, work)))
+    roots = connected_components(links, work)
+    classes = (classes.join(roots.select(F.col("node").alias("class_id"), "root"), "class_id", "left")
+               .select("set_digest", F.coalesce("root", "class_id").alias("class_id")))
     own = F.when(F.col("n_shingles") > 0, F.col("class_id"))
     return (profiles.drop("sketch").join(classes, "set_digest", "left")
             .select("doc_id", "n_shingles",

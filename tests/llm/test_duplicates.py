@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketry.llm import chunk_dedup, decontamination, exact_dedup, near_dedup
@@ -76,6 +78,27 @@ def test_near_duplicates_equal_brute_force(spark):
                 len(sets[r.doc_id]), label[r.doc_id], label[r.doc_id] == r.doc_id)
 
 
+@pytest.mark.parametrize("high", [1, 2])
+def test_links_between_shelves_join_the_same_components_as_all_pairs(high):
+    rng = random.Random(7)
+    sets = [set(range(100)) - set(rng.sample(range(100), rng.randrange(30))) for _ in range(40)] + [{500}, {500, 501}]
+    shelf = [1 + k % high for k in range(len(sets))]
+
+    def joined(links):
+        label = list(range(len(sets)))
+        for a, b in links:
+            label = [label[a] if x == label[b] else x for x in label]
+        return {frozenset(k for k, x in enumerate(label) if x == y) for y in label}
+
+    every = [(a, b) for a in range(len(sets)) for b in range(len(sets)) if shelf[a] == 1 and shelf[b] == high and a != b
+             and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    table = pa.table({"doc_id": np.arange(len(sets)), "component": np.arange(len(sets)), "shelf": np.array(shelf),
+                      "shingles": pa.array([sorted(s) for s in sets], pa.list_(pa.int64()))})
+    links = near_dedup.joining_links(1, high, table)
+    assert set(links) <= set(every) and len(links) < len(sets)
+    assert joined(links) == joined(every)
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.exact_duplicates, near_dedup.near_duplicates,
                                       chunk_dedup.repeated_passages])
 def test_empty_tables_give_empty_results(spark, operator):

@@ -30,6 +30,7 @@ BEGINNINGS = (4, 5, 6, 7, 8, 10)
 MIN_DOCUMENTS = 8
 MIN_SHARE = 0.02
 MIN_PRECISION = 0.9
+SLICE_BYTES = 1 << 20
 _LETTERS = np.zeros(256, bool)
 _LETTERS[np.r_[ord("a"):ord("z") + 1, 128:256]] = True
 
@@ -141,14 +142,17 @@ def _summaries(toxic: np.ndarray, first: np.ndarray) -> np.ndarray:
 def _toxic_tokens(features: np.ndarray, words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Telling features (sorted hashes), and which words of toxic texts carry one."""
     owner = np.repeat(np.arange(len(labels)), np.diff(words.first))
-    keys, place = np.unique(features, return_inverse=True)
-    place = place.reshape(features.shape)
-    seen = np.unique(place.astype(np.int64) * len(labels) + owner[:, None])
+    _, example, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+    distinct = features[example]
+    keys, place = np.unique(distinct, return_inverse=True)
+    place = place.reshape(distinct.shape)
+    held = np.unique(word * len(labels) + owner)
+    seen = np.unique(place[held // len(labels)] * len(labels) + (held % len(labels))[:, None])
     key, text = seen // len(labels), seen % len(labels)
     toxic = np.bincount(key, labels[text], len(keys))
     clean = np.bincount(key, 1 - labels[text], len(keys)) * (labels.sum() / max(1, (1 - labels).sum()))
     telling = (toxic >= max(MIN_DOCUMENTS, MIN_SHARE * labels.sum())) & (toxic >= MIN_PRECISION * (toxic + clean)) & (keys != 0)
-    return keys[telling], telling[place].any(axis=1) & (labels[owner] == 1)
+    return keys[telling], telling[place].any(axis=1)[word] & (labels[owner] == 1)
 
 
 def fit(texts: list[str], labels: np.ndarray, steps: int = 25) -> ToxicityModel:
@@ -207,7 +211,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score, spans)``: spans are (start, end) byte offsets of offending words in the lower-cased text."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches):
+        for batch in bounded_slices(batches, max_bytes=SLICE_BYTES):
             texts = [x or "" for x in batch.column("text").to_pylist()]
             words, toxic, summaries = model.tag(texts)
             hits = np.flatnonzero(toxic >= 0.5)
@@ -232,7 +236,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
         for texts in batches:
             column = pa.RecordBatch.from_arrays([texts], ["text"])
             parts = [model.score(model.tag([x or "" for x in part.column(0).to_pylist()])[2])
-                     for part in bounded_slices([column])]
+                     for part in bounded_slices([column], max_bytes=SLICE_BYTES)]
             yield pa.array(np.concatenate([*parts, np.empty(0)]))
 
     return score(text)

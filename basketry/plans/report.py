@@ -17,7 +17,7 @@ from basketry.operators import baskets as mining
 from basketry.operators import fact as facts
 from basketry.operators import filters, metrics
 from basketry.plans.silver import build_silver_tables_at
-from basketry.sources.tables import load_silver_tables, write_table
+from basketry.sources.tables import load_silver_tables, read_stored, write_table
 
 REPORT_OUTPUTS = ("ranked_rules", "cross_sell_matrix", "top_rules", "monthly_revenue_trend", "table_completeness")
 
@@ -37,11 +37,11 @@ def basket_insights(spark: SparkSession, silver_root: str, out_root: str,
     silver = load_silver_tables(spark, silver_root)
     fact = filters.apply_filters(facts.fact_from_silver(silver), statuses, states, categories)
     write_table(fact, f"{root}/_filtered_fact")
-    stored = spark.read.parquet(f"{root}/_filtered_fact")
+    stored = read_stored(spark, f"{root}/_filtered_fact")
 
     multi = mining.multi_item_baskets(mining.order_baskets(stored))
     write_table(mining.ranked_rules(multi, min_support), f"{root}/ranked_rules")
-    ranked = spark.read.parquet(f"{root}/ranked_rules")
+    ranked = read_stored(spark, f"{root}/ranked_rules")
     write_table(ranked.where(F.col("rank") <= 30)
                 .select("rank", "antecedent", "consequent", "pair_count", "confidence_pct"),
                 f"{root}/cross_sell_matrix")
@@ -50,7 +50,7 @@ def basket_insights(spark: SparkSession, silver_root: str, out_root: str,
     write_table(metrics.monthly_trend(stored), f"{root}/monthly_revenue_trend")
     write_table(metrics.completeness(silver.as_dict()), f"{root}/table_completeness")
     write_table(metrics.kpis(stored), f"{root}/kpis")
-    return spark.read.parquet(f"{root}/kpis")
+    return read_stored(spark, f"{root}/kpis")
 
 
 def basket_insights_report(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ from basketry.sources.tables import (
     RawTables,
     SilverTables,
     read_raw_tables,
+    read_stored,
     write_table,
 )
 
@@ -57,7 +58,7 @@ def store_silver_tables(spark: SparkSession, raw: RawTables, silver_root: str,
     for name, df in silver.as_dict().items():
         write_table(df, f"{root}/{name}")
     parts = [
-        spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+        read_stored(spark, f"{root}/{name}").agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("table_name"), "rows", F.lit(len(SILVER_SCHEMAS[name].fields)).alias("columns"))
         for name in silver.as_dict()
     ]

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from basketry.config import scratch_dir
 from basketry.operators import integrity
-from basketry.sources.tables import SILVER_SCHEMAS, SilverTables, read_raw_tables, write_table
+from basketry.sources.tables import SILVER_SCHEMAS, SilverTables, read_raw_tables, read_stored, write_table
 
 
 def replace_table(first: DataFrame, second: DataFrame, path: str) -> DataFrame:
     """Store ``first`` at ``path``, replace it by ``second``, and read it back."""
     write_table(first, path)
     write_table(second, path)
-    return second.sparkSession.read.parquet(path)
+    return read_stored(second.sparkSession, path)
 
 
 def append_by_name(base: DataFrame, extra: DataFrame, path: str) -> DataFrame:
     """Store ``base`` at ``path``, append ``extra`` by column name, read back."""
     write_table(base, path)
     write_table(extra, path, mode="append")
-    return base.sparkSession.read.parquet(path)
+    return read_stored(base.sparkSession, path)
 
 
 def silver_table_sizes(silver: SilverTables) -> DataFrame:

@@ -116,9 +116,10 @@ class SilverTables:
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``; a ``.parquet`` folder or file wins."""
+    spark = SparkSession.active()
     plain = f"{root.rstrip('/')}/{name}"
     with_suffix = f"{plain}.parquet"
-    return with_suffix if _exists(SparkSession.active(), with_suffix) else plain
+    return with_suffix if _exists(spark, with_suffix) else stored_path(spark, plain)
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> RawTables:
@@ -153,11 +154,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the version folders under ``path``, oldest first, unfinished ones included."""
+    fs, folder = _fs_and_path(spark, path)
+    if not fs.exists(folder):
+        return []
+    named = spark.sparkContext._jvm.org.apache.hadoop.fs.GlobFilter("version-*")
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder, named))
+
+
+def stored_path(spark: SparkSession, path: str) -> str:
+    """Where the rows of the table at ``path`` are: its newest complete version, or ``path`` if it has none."""
+    for name in reversed(_versions(spark, path)):
+        version = f"{path.rstrip('/')}/{name}"
+        if _exists(spark, f"{version}/_SUCCESS"):
+            return version
+    return path
+
+
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read the Parquet table at ``path``; one without files, or a missing one, is empty with ``schema``.
 
     A table that exists but cannot be read raises, so corruption stays visible.
     """
+    path = stored_path(spark, path)
     if not _exists(spark, path):
         return empty_table(spark, schema)
     fs, hadoop_path = _fs_and_path(spark, path)
@@ -186,45 +206,35 @@ def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     ])
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read the table that :func:`write_table` stored at ``path``."""
+    return spark.read.parquet(stored_path(spark, path))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store ``df`` as Parquet at ``path``.
-
-    ``overwrite`` replaces schema and rows without ever exposing a half-written
-    table: the rows are written to a fresh sibling folder, and only after that
-    job succeeds is the old table moved aside and the new one moved in. A job
-    that fails while computing its rows leaves the previous table readable and
-    whole. ``append`` aligns ``df`` to the stored schema by column name, so
-    columns it lacks become NULL and the stored schema does not change.
+    """Store ``df`` as Parquet under ``path``, to be read with :func:`read_stored`.
+
+    ``overwrite`` replaces schema and rows: it writes a new version folder, which
+    counts from the moment Spark marks it complete. Until then, and for good if
+    the job fails or is stopped, the previous version is the table. Older
+    versions stay, as running readers may still use them.
+    ``append`` adds to the current version and aligns ``df`` to the stored schema
+    by column name, so columns it lacks become NULL and the schema does not change.
     """
     spark = df.sparkSession
     if mode == "append":
-        if _exists(spark, path):
-            df = align_to_schema(df, spark.read.parquet(path).schema)
-        df.write.mode("append").parquet(path)
+        current = stored_path(spark, path)
+        if _exists(spark, current):
+            df = align_to_schema(df, spark.read.parquet(current).schema)
+        df.write.mode("append").parquet(current)
         return
     if mode != "overwrite":
         raise ValueError(f"unknown write mode: {mode}")
-    token = uuid.uuid4().hex
-    incoming = f"{path.rstrip('/')}._incoming-{token}"
-    fs, target = _fs_and_path(spark, path)
-    _, staged = _fs_and_path(spark, incoming)
+    number = max((int(name.split("-")[1]) for name in _versions(spark, path)), default=0) + 1
+    incoming = f"{path.rstrip('/')}/version-{number:08d}-{uuid.uuid4().hex[:12]}"
     try:
         df.write.mode("errorifexists").parquet(incoming)
     except Exception:
-        if fs.exists(staged):
-            fs.delete(staged, True)
+        fs, staged = _fs_and_path(spark, incoming)
+        fs.delete(staged, True)
         raise
-    if fs.exists(target):
-        _, previous = _fs_and_path(spark, f"{path.rstrip('/')}._previous-{token}")
-        if not fs.rename(target, previous):
-            raise OSError(f"could not move {path} aside")
-        if not fs.rename(staged, target):
-            fs.rename(previous, target)
-            raise OSError(f"could not move the new table into {path}")
-        fs.delete(previous, True)
-    else:
-        parent = target.getParent()
-        if parent is not None and not fs.exists(parent):
-            fs.mkdirs(parent)
-        if not fs.rename(staged, target):
-            raise OSError(f"could not move the new table into {path}")

@@ -51,7 +51,7 @@ def brute_force(files):
         lines = [l for l in re.split(r"\r?\n", text) if l.strip(" \t")]
         table = name[: -len(".csv")].lower()
         rows = [_fields(l) for l in lines[1:]]
-        header = [h or "" for h in _fields(lines[0])] if lines else None
+        header = next(csv.reader([lines[0]])) if lines else None
         if header is None or any(len(x) > len(header) for x in rows):
             report[(lote, name)] = (table, "failed", None, None)
             continue

@@ -61,6 +61,12 @@ def test_strip_space_is_unicode_aware(spark):
     assert _one(spark, strip_space, ["\t Entregue ", " a b ", "x"]) == ["Entregue", "a b", "x"]
 
 
+def test_long_csv_line(spark):
+    fields = [f'{k}, "x"' for k in range(10_000)]
+    line = ",".join('"' + f.replace('"', '""') + '"' for f in fields)
+    assert _one(spark, parse_line, [line]) == [fields]
+
+
 def test_csv_fields(spark):
     # A made-up CSV line.
     line = 'a,"b, c","say ""hi""",,NA,None,"",x'

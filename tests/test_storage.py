@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from basketry.plans.storage import append_by_name, replace_table, silver_table_sizes
-from basketry.sources.tables import SILVER_SCHEMAS, load_silver_tables, write_table
+from basketry.sources.tables import SILVER_SCHEMAS, load_silver_tables, read_stored, stored_path, write_table
 
 
 def test_overwrite_replaces_schema_and_rows(spark, scratch):
@@ -24,7 +24,21 @@ def test_failed_overwrite_keeps_previous_table(spark, scratch):
                                      .otherwise(F.col("id")).alias("x"))
     with pytest.raises(Exception):
         write_table(failing, path)
-    assert sorted(r.x for r in spark.read.parquet(path).collect()) == [1, 2]
+    assert sorted(r.x for r in read_stored(spark, path).collect()) == [1, 2]
+
+
+def test_stopped_overwrite_keeps_previous_table(spark, scratch):
+    """A version without Spark's completion mark, as a stopped job leaves it, does not count."""
+    import os
+    path = f"{scratch}/t"
+    write_table(spark.createDataFrame([(1,)], "x bigint"), path)
+    before = stored_path(spark, path)
+    write_table(spark.createDataFrame([(2,)], "x bigint"), path)
+    os.remove(f"{stored_path(spark, path)}/_SUCCESS")
+    assert stored_path(spark, path) == before
+    assert [r.x for r in read_stored(spark, path).collect()] == [1]
+    write_table(spark.createDataFrame([(3,)], "x bigint"), path)
+    assert [r.x for r in read_stored(spark, f"file://{path}").collect()] == [3]
 
 
 def test_append_by_name_fills_missing_columns(spark, scratch):

@@ -10,6 +10,7 @@ import datetime as dt
 from basketry.operators import fact as facts
 from basketry.operators import filters, metrics
 from basketry.plans.silver import build_silver
+from basketry.sources.tables import read_stored
 from basketry.streaming import exports as streams
 
 T0 = dt.datetime(2024, 3, 1)
@@ -32,7 +33,7 @@ def test_restart_and_redelivery(spark, scratch):
                            ("L1", "Produtos.csv", PRODUCTS, T0), ("L1", "Clientes.csv", CUSTOMERS, T0),
                            ("L1", "LEIA-ME.txt", "x", T0)])
     streams.start_monthly_revenue(streams.export_file_stream(spark, landing, 1), out, ck).awaitTermination()
-    first = {r.month: (r.revenue, r.orders) for r in spark.read.parquet(f"{out}/{streams.TREND}").collect()}
+    first = {r.month: (r.revenue, r.orders) for r in read_stored(spark, f"{out}/{streams.TREND}").collect()}
     assert first == {dt.date(2024, 1, 1): (10, 1), dt.date(2024, 2, 1): (5, 1)}
     # A later wave: a re-delivery of an old file, a late file for January and a bad file.
     _wave(spark, landing, [("L1", "Itens_Pedido.csv", ITEMS_A, T0 + dt.timedelta(days=2)),
@@ -42,9 +43,9 @@ def test_restart_and_redelivery(spark, scratch):
     streams.start_monthly_revenue(streams.export_file_stream(spark, landing, 1), out, ck).awaitTermination()
     summary = {r.table_name: (r.files, r.rows) for r in streams.ingest_summary(spark, out).collect()}
     assert summary == {"pedidos": (2, 3), "itens_pedido": (2, 3), "produtos": (1, 1), "clientes": (1, 1)}
-    trend = {r.month: (r.revenue, r.orders) for r in spark.read.parquet(f"{out}/{streams.TREND}").collect()}
+    trend = {r.month: (r.revenue, r.orders) for r in read_stored(spark, f"{out}/{streams.TREND}").collect()}
     assert trend == {dt.date(2024, 1, 1): (13, 2), dt.date(2024, 2, 1): (5, 1)}
     batch = metrics.monthly_trend(filters.filter_by_status(facts.fact_from_silver(
         build_silver(streams.stored_raw_tables(spark, out)))))
     assert sorted(tuple(r) for r in batch.collect()) == sorted(
-        (r.month, r.revenue, r.orders) for r in spark.read.parquet(f"{out}/{streams.TREND}").collect())
+        (r.month, r.revenue, r.orders) for r in read_stored(spark, f"{out}/{streams.TREND}").collect())

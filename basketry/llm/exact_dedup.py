@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from basketry.llm.text_hashing import bounded_slices
 
 FLUSH_BYTES = 64 << 20
+BATCH_BYTES = 4 << 20
 _PARTIAL = "content binary, length long, text_sha256 string, smallest long, largest long, copies long"
 _CLASS = "text_sha256 string, smallest_id long, keep_id long, group_size long"
 
@@ -98,18 +99,26 @@ def _normalised(batch: pa.RecordBatch) -> list[bytes]:
     return [(x or b"").lower() for x in batch.column("text").cast(pa.binary()).to_pylist()]
 
 
-def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per distinct text among those a task has seen since its last flush."""
-    held: dict[bytes, list] = {}
-    size = 0
-
-    def flush() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({
-            "content": pa.array(list(held), pa.binary()), "length": [len(x) for x in held],
-            **{name: pa.array([row[k] for row in held.values()], kind) for k, (name, kind) in enumerate(
+def _release_merged(held: dict[bytes, list]) -> Iterator[pa.RecordBatch]:
+    """Empty ``held`` into batches of about ``BATCH_BYTES``, so that its texts are never all in memory twice."""
+    while held:
+        texts, rows, size = [], [], 0
+        while held and size < BATCH_BYTES:
+            content, row = held.popitem()
+            texts.append(content)
+            rows.append(row)
+            size += len(content)
+        yield pa.RecordBatch.from_pydict({
+            "content": pa.array(texts, pa.binary()), "length": [len(x) for x in texts],
+            **{name: pa.array([row[k] for row in rows], kind) for k, (name, kind) in enumerate(
                 (("text_sha256", pa.string()), ("smallest", pa.int64()), ("largest", pa.int64()),
                  ("copies", pa.int64())))}})
 
+
+def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per distinct text among those a task has seen since its last release."""
+    held: dict[bytes, list] = {}
+    size = 0
     for batch in bounded_slices(batches):
         for content, doc_id in zip(_normalised(batch), batch.column("doc_id").to_pylist(), strict=True):
             row = held.get(content)
@@ -122,10 +131,9 @@ def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 row[2] = doc_id if row[2] is None else max(row[2], doc_id)
             row[3] += 1
         if size > FLUSH_BYTES:
-            yield flush()
-            held, size = {}, 0
-    if held:
-        yield flush()
+            yield from _release_merged(held)
+            size = 0
+    yield from _release_merged(held)
 
 
 def _own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

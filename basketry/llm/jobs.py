@@ -89,10 +89,7 @@ def cross_entropy_differences(spark: SparkSession, root: str) -> DataFrame:
     good = (read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
             .withColumn("is_target", F.lit(True)))
     # Labels grow with the corpus, so neither side is broadcast.
-    marked = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left").withColumn(
-        "is_target", F.coalesce("is_target", F.lit(False)))
-    vocabulary = language_model.learn_vocabulary(docs)
-    return language_model.score_documents(docs, vocabulary, language_model.loss_differences(marked, vocabulary))
+    return language_model.score_documents(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -126,5 +126,14 @@ def test_questions_with_other_values_are_found_only_if_consistent(spark):
         (3, other.replace("12 km", "31 miles")), (4, None), (None, asked), (6, "Tom has apples.")],
         "doc_id long, text string")
     got = {(r.doc_id, r.item_id): r.reworded for r in decontamination.find_benchmark_items(docs, benchmark).collect()}
-    assert got.get((2, 1)) is True
-    assert {doc for doc, _ in got} <= {1, 2}
+    assert got == {(1, 1): False, (2, 1): True}
+
+
+def test_questions_are_found_with_other_names_at_the_start_of_sentences_and_units_in_any_case(spark):
+    asked = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?"
+    walk = "A dog that weighs 9 kg walks for 12 km along the river and then sleeps for 3 hours."
+    benchmark = spark.createDataFrame([(1, asked), (2, walk)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, f"He knew How it went. {asked.replace('Tom', 'Anna')}"), (2, asked.lower()),
+                                  (3, walk.replace("12 km", "15 KM").replace("9 kg", "8 KG"))], "doc_id long, text string")
+    rows = decontamination.find_benchmark_items(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.reworded) for r in rows} == {(1, 1, True), (2, 1, False), (3, 2, True)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,14 @@ URL_RULES = (
     url_filter.Rule("block", "net", "/es/"),
     url_filter.Rule("block", "net", "/fr/"),
 )
-# Words in the names of advertising, gambling and spam sites, which label the training URLs.
-UNWANTED_NAMES = ("ads", "adult", "bets", "casino", "pills", "spam")
+# Words in the names of unwanted sites, which label the training URLs unless UNWANTED_NAMES_FILE names a list, one word a line.
+UNWANTED_NAMES = (
+    "ad", "ads", "adserver", "adservice", "advert", "adverts", "banners", "clickbait", "doubleclick", "popads", "popup",
+    "adult", "cams", "escort", "escorts", "hentai", "nude", "nudes", "porn", "porno", "sex", "xxx",
+    "bet", "bets", "betting", "bingo", "casino", "casinos", "gambling", "jackpot", "lottery", "poker", "roulette", "slots",
+    "cialis", "pill", "pills", "steroids", "viagra",
+    "malware", "payday", "phishing", "scam", "spam", "spyware", "warez",
+)
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -103,11 +110,17 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     return license_scan.find_licenses(docs, license_scan.train(docs))
 
 
+def _unwanted_names(spark: SparkSession) -> list[str]:
+    path = os.environ.get("UNWANTED_NAMES_FILE")
+    names = [r.value.strip().lower() for r in spark.read.text(path).collect()] if path else UNWANTED_NAMES
+    return [re.escape(name) for name in names if name]
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages may be used, by host and path rules, or else by the look of their URLs."""
     pages = read_table(spark, root, "pages").select("page_id", "url")
     host, _ = url_filter.split_url(F.col("url"))
-    unwanted = host.rlike(rf"(?:^|[.-])(?:{'|'.join(UNWANTED_NAMES)})(?:[.-]|$)")
+    unwanted = host.rlike(rf"(?:^|[.-])(?:{'|'.join(_unwanted_names(spark))})(?:[.-]|$)")
     model = url_filter.train(pages.select("url", unwanted.cast("int").alias("label")))
     return url_filter.judge_urls(pages, URL_RULES, model).select(
         "page_id", "host", "path", "rule", "verdict", "unwanted")

@@ -6,7 +6,9 @@ gradient-boosted trees over lexical features, trained on labelled URLs. Only
 DataFrame functions and Spark's own trees run here.
 
 Odd input: a null URL, or one without ``://``, has an empty host and path, fits
-no rule and is judged by its other features. Rows are judged independently.
+no rule and is judged by its other features. Without training URLs of both labels
+there are no trees, and each URL gets the share of unwanted ones in training, or 0.
+Rows are judged independently.
 Extra columns pass through.
 """
 
@@ -75,12 +77,14 @@ def _described(urls: DataFrame) -> DataFrame:
 class UrlModel(NamedTuple):
     """Boosted trees, and the share of unwanted URLs per host suffix among the training URLs."""
 
-    trees: PipelineModel
+    trees: PipelineModel | None
     suffixes: DataFrame
     share: float
 
     def score(self, urls: DataFrame) -> DataFrame:
         """``urls`` with ``unwanted``, the probability that a URL is unwanted."""
+        if self.trees is None:
+            return urls.withColumn("unwanted", F.lit(float(self.share)))
         ready = _with_suffixes(_described(urls.select(F.struct("*").alias("row"), "url")), self.suffixes, self.share)
         return self.trees.transform(ready).select("row.*", vector_to_array("probability")[1].alias("unwanted"))
 
@@ -102,7 +106,8 @@ def train(labelled: DataFrame) -> UrlModel:
     trees = GBTClassifier(maxIter=10, maxDepth=4, seed=5)
     ready = assembler.transform(_with_suffixes(described, suffixes, share))
     if described.select("label").distinct().count() < 2:
-        raise ValueError("training URLs need both labels")
+        described.unpersist()
+        return UrlModel(None, suffixes, share)
     fitted = PipelineModel([assembler, trees.fit(ready)])
     described.unpersist()
     return UrlModel(fitted, suffixes, share)

@@ -25,6 +25,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.staging import Workspace
+
 TRAINING_URLS = 20_000
 SMOOTHING = 20
 FEATURES = ("length", "depth", "digit_share", "entropy", "parameters", "host_length", "host_parts", "hyphens",
@@ -75,7 +77,7 @@ def _described(urls: DataFrame) -> DataFrame:
 
 
 class UrlModel(NamedTuple):
-    """Boosted trees, and the share of unwanted URLs per host suffix among the training URLs."""
+    """Boosted trees, and the share of unwanted URLs per host suffix among all labelled URLs."""
 
     trees: PipelineModel | None
     suffixes: DataFrame
@@ -94,14 +96,18 @@ def _with_suffixes(described: DataFrame, suffixes: DataFrame, share: float) -> D
 
 
 def train(labelled: DataFrame) -> UrlModel:
-    """Fit to ``(url, label)`` rows, label 1 for unwanted; at most ``TRAINING_URLS`` by a hash of the URL."""
+    """Fit to ``(url, label)`` rows, label 1 for unwanted.
+
+    Suffix shares count all rows; the trees see at most ``TRAINING_URLS``, by a hash of the URL.
+    """
     sample = labelled.select("url", F.col("label").cast("double").alias("label")).where("url IS NOT NULL AND label IS NOT NULL")
+    host, _ = split_url(F.col("url"))
+    totals = Workspace(labelled.sparkSession, "url-suffixes").store(
+        sample.groupBy(F.substring_index(host, ".", -1).alias("suffix"))
+        .agg(F.sum("label").alias("unwanted"), F.count("*").alias("n")))
+    share = totals.agg(F.sum("unwanted") / F.sum("n")).first()[0] or 0.0
+    suffixes = totals.select("suffix", ((F.col("unwanted") + SMOOTHING * share) / (F.col("n") + SMOOTHING)).alias("suffix_share"))
     described = _described(sample.orderBy(F.xxhash64("url"), "url").limit(TRAINING_URLS)).persist()
-    share = described.agg(F.avg("label")).first()[0] or 0.0
-    suffixes = described.groupBy("suffix").agg(
-        ((F.sum("label") + SMOOTHING * share) / (F.count("*") + SMOOTHING)).alias("suffix_share"))
-    rows = suffixes.collect()  # at most one per training URL
-    suffixes = labelled.sparkSession.createDataFrame(rows, suffixes.schema)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     trees = GBTClassifier(maxIter=10, maxDepth=4, seed=5)
     ready = assembler.transform(_with_suffixes(described, suffixes, share))

@@ -8,6 +8,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.config import scratch_dir
 from basketry.llm import (
     chunk_dedup,
     decontamination,
@@ -16,6 +17,7 @@ from basketry.llm import (
     license_scan,
     near_dedup,
     personal_data,
+    token_files,
     toxicity,
     url_filter,
 )
@@ -23,6 +25,8 @@ from basketry.llm.byte_bpe import Tokenizer
 from basketry.llm.staging import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
 URL_RULES = (
     url_filter.Rule("allow", "com", "/"),
     url_filter.Rule("block", "example.com", "/en/"),
@@ -85,6 +89,14 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
                           F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
 
 
+def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from the compressed files that hold them."""
+    files = token_files.write_token_files(read_table(spark, root, "documents"), scratch_dir(spark, "token-files"),
+                                          os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages that a document shares with an earlier one, and where they come from."""
     return chunk_dedup.repeated_passages(read_table(spark, root, "documents"))

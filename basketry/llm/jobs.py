@@ -14,6 +14,7 @@ from basketry.llm import (
     decontamination,
     exact_dedup,
     language_model,
+    lexical_search,
     license_scan,
     near_dedup,
     personal_data,
@@ -97,6 +98,11 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark question best, by their shared terms."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages that a document shares with an earlier one, and where they come from."""
     return chunk_dedup.repeated_passages(read_table(spark, root, "documents"))

@@ -18,6 +18,7 @@ from basketry.llm import (
     license_scan,
     near_dedup,
     personal_data,
+    token_alignment,
     token_files,
     toxicity,
     url_filter,
@@ -27,6 +28,7 @@ from basketry.llm.staging import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 END_ID = 2
 URL_RULES = (
     url_filter.Rule("allow", "com", "/"),
@@ -103,6 +105,13 @@ def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
 
+def token_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual the overlapping pairs are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(read_table(spark, root, "documents"), os.path.join(folder, TOKENIZER_FILE),
+                                        os.path.join(folder, PIECE_FILE))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages that a document shares with an earlier one, and where they come from."""
     return chunk_dedup.repeated_passages(read_table(spark, root, "documents"))

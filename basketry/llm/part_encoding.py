@@ -31,11 +31,15 @@ _WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x2
 
 
 class Encoded(NamedTuple):
-    """Ids of a batch of texts and their lengths in bytes; text i owns ``first[i]:first[i + 1]``."""
+    """Ids of a batch of texts and their lengths in bytes; text i owns ``first[i]:first[i + 1]``.
+
+    ``exact`` tells which texts the ids give back byte by byte.
+    """
 
     ids: np.ndarray
     widths: np.ndarray
     first: np.ndarray
+    exact: np.ndarray
 
 
 @functools.cache
@@ -94,6 +98,15 @@ class PartEncoder:
         self._begins = np.cumsum(self._widths) - self._widths
         self._forget()
 
+    @property
+    def size(self) -> int:
+        """The number of ids."""
+        return len(self._widths)
+
+    def widths(self, ids: np.ndarray) -> np.ndarray:
+        """How many bytes each of ``ids`` stands for."""
+        return self._widths[ids]
+
     def _cut(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
         raise NotImplementedError
 
@@ -125,7 +138,8 @@ class PartEncoder:
     def encode(self, texts: list[str]) -> Encoded:
         """Ids of all texts, one text after another."""
         if not any(texts):
-            return Encoded(np.empty(0, np.int32), np.empty(0, np.int64), np.zeros(len(texts) + 1, np.int64))
+            return Encoded(np.empty(0, np.int32), np.empty(0, np.int64), np.zeros(len(texts) + 1, np.int64),
+                           np.ones(len(texts), bool))
         joined = "\n".join([*texts, ""])
         buffer = np.frombuffer(joined.encode(), np.uint8)
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
@@ -165,15 +179,16 @@ class PartEncoder:
         kept[text_ends] = False
         decoded, wanted = self.decode(ids), buffer[kept]
         if len(decoded) == len(wanted) and (decoded == wanted).all():
-            return Encoded(ids, self._widths[ids], first)
-        pieces = []
+            return Encoded(ids, self._widths[ids], first, np.ones(len(texts), bool))
+        pieces, exact = [], np.ones(len(texts), bool)
         for k, text in enumerate(texts):
             own = ids[first[k]:first[k + 1]]
             if self.decode(own).tobytes() != text.encode():
                 own = np.array(self.encode_text(text), np.int32)
+                exact[k] = self.decode(own).tobytes() == text.encode()
             pieces.append(own)
         ids = np.concatenate(pieces)
-        return Encoded(ids, self._widths[ids], np.concatenate(([0], np.cumsum([len(p) for p in pieces]))))
+        return Encoded(ids, self._widths[ids], np.concatenate(([0], np.cumsum([len(p) for p in pieces]))), exact)
 
 
 class ByteLevelEncoder(PartEncoder):

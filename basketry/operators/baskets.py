@@ -9,11 +9,10 @@ unrounded percentages.
 Scale notes. Baskets come from one aggregate on ``order_id``, which reuses the
 fact's partitioning. Pairs are generated from each sorted basket with two
 chained generators (no self-join), so a basket's pairs stream out of the task
-that holds it and are pre-aggregated there before the pair shuffle. A basket
-with more than ``block_size`` items would make that task quadratic, so such
-baskets are cut into blocks of ``block_size`` items and every pair of blocks
-becomes its own row; those rows are spread over all tasks before their pairs
-are generated. No basket is capped and no pair is dropped.
+that holds it and are pre-aggregated there before the pair shuffle. Only baskets
+with more than ``block_size`` items, which would make that task quadratic, are
+cut into blocks whose pairs are spread over all tasks. No basket is capped and
+no pair is dropped.
 """
 
 from __future__ import annotations
@@ -60,28 +59,40 @@ def item_frequencies(multi: DataFrame, group_cols: Sequence[str] = ()) -> DataFr
             .agg(F.count(F.lit(1)).alias("basket_count")))
 
 
-def pair_frequencies(multi: DataFrame, group_cols: Sequence[str] = (),
-                     block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """``(*group_cols, item_a, item_b, pair_count)`` with item_a < item_b.
+def basket_pairs(multi: DataFrame, group_cols: Sequence[str] = (),
+                 block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """``(*group_cols, order_id, item_a, item_b)`` with item_a < item_b, for every pair of every basket.
 
-    Each basket of k items contributes each of its k(k-1)/2 pairs once. A basket
-    is cut into blocks of ``block_size`` items, usually one; each pair of blocks
-    is a row of its own, and these are spread over all tasks.
+    A basket of up to ``block_size`` items is paired where it is. A larger one is
+    cut into blocks of that size; each pair of blocks is a row of its own, and
+    only these rows are shuffled, to spread their work over all tasks.
     """
-    keep = list(group_cols)
-    n_blocks = F.ceil(F.size("items") / F.lit(block_size)).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), n_blocks - 1),
+    keep = [*group_cols, "order_id"]
+    size = F.size("items")
+    small = (multi.where(size.between(2, block_size))
+             .select(*keep, "items", F.posexplode("items").alias("_pos", "item_a"))
+             .select(*keep, "item_a", F.explode(F.slice("items", F.col("_pos") + 2, size)).alias("item_b")))
+    blocks = F.transform(F.sequence(F.lit(0), F.ceil(size / F.lit(block_size)).cast("int") - 1),
                          lambda i: F.slice("items", i * block_size + 1, block_size))
-    first = (multi.where(F.size("items") > 0).select(*keep, "order_id", blocks.alias("_blocks"))
-             .select(*keep, "order_id", "_blocks", F.posexplode("_blocks").alias("_i", "_left")))
+    first = (multi.where(size > block_size).select(*keep, blocks.alias("_blocks"))
+             .select(*keep, "_blocks", F.posexplode("_blocks").alias("_i", "_left")))
     spread = first.select(
-        *keep, "order_id", "_i", "_left",
+        *keep, "_i", "_left",
         F.posexplode(F.slice("_blocks", F.col("_i") + 1, F.size("_blocks"))).alias("_d", "_right")
     ).repartition("order_id", "_i", "_d")
     anchored = spread.select(*keep, "_d", "_right", F.posexplode("_left").alias("_pos", "item_a"))
     later = F.when(F.col("_d") == 0, F.slice("_right", F.col("_pos") + 2, F.size("_right"))).otherwise(F.col("_right"))
-    pairs = anchored.select(*keep, "item_a", F.explode(later).alias("item_b"))
-    return pairs.groupBy(*keep, "item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_count"))
+    return small.unionByName(anchored.select(*keep, "item_a", F.explode(later).alias("item_b")))
+
+
+def pair_frequencies(multi: DataFrame, group_cols: Sequence[str] = (),
+                     block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """``(*group_cols, item_a, item_b, pair_count)`` with item_a < item_b.
+
+    Each basket of k items contributes each of its k(k-1)/2 pairs once.
+    """
+    return (basket_pairs(multi, group_cols, block_size).groupBy(*group_cols, "item_a", "item_b")
+            .agg(F.count(F.lit(1)).alias("pair_count")))
 
 
 def frequent_pairs(pairs: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
@@ -154,6 +165,28 @@ def ranked_rules(multi: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT,
     return ranked.select(*group_cols, "rank", *RULE_COLUMNS)
 
 
+def rules_by_lift(multi: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT,
+                  block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Rules ranked by lift: how much likelier the consequent is beside the antecedent than in any basket.
+
+    ``lift_rank, antecedent, consequent, pair_count, confidence_pct,
+    consequent_share_pct, lift``. Lifts are compared as exact fractions, so a
+    rule and its mirror tie; ties go by antecedent, then consequent.
+    """
+    multi = stage_table(multi, "baskets")
+    rules = association_rules(multi, min_support, (), block_size, keep_ratio_parts=True, stage=False)
+    held = item_frequencies(multi).select(F.col("item").alias("consequent"), F.col("basket_count").alias("_held"))
+    total = basket_totals(multi).select("basket_total").scalar()
+    both = (rules.join(held, "consequent")
+            .withColumn("_both", F.col("basket_count").cast("decimal(19,0)") * F.col("_held").cast("decimal(19,0)"))
+            .withColumn("consequent_share_pct", F.col("_held").cast("double") / total * 100))
+    hi, lo = exact_ratio_keys("pair_count", "_both")
+    keyed = both.withColumns({"lift": F.col("confidence_pct") / F.col("consequent_share_pct"), "_hi": hi, "_lo": lo})
+    order = [F.col("_hi").desc(), F.col("_lo").desc(), F.col("antecedent").asc(), F.col("consequent").asc()]
+    return global_rank(keyed, order, rank_col="lift_rank").select(
+        "lift_rank", "antecedent", "consequent", "pair_count", "confidence_pct", "consequent_share_pct", "lift")
+
+
 def top_rules(multi: DataFrame, k: int, min_support: int = DEFAULT_MIN_SUPPORT,
               block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """The ``k`` strongest rules with their rank, by a distributed top-k.

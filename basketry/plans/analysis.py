@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from basketry.operators import baskets as mining
 from basketry.operators import fact as facts
-from basketry.operators import filters, metrics
+from basketry.operators import bundles, filters, metrics, order_reports, suggestions
+from basketry.operators.ranking import stage_table
 from basketry.plans.silver import silver_from_root
 from basketry.sources.tables import read_raw_tables
 
@@ -140,6 +141,11 @@ def kpis_by_category(spark: SparkSession, root: str) -> DataFrame:
     return metrics.kpis(_default_fact(spark, root), ["category"])
 
 
+def kpis_by_state_and_month(spark: SparkSession, root: str) -> DataFrame:
+    dated = _default_fact(spark, root).where(F.col("ordered_at").isNotNull())
+    return metrics.kpis(dated.withColumn("month", metrics.order_month()), ["state", "month"])
+
+
 # Trends and completeness.
 
 def monthly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -231,3 +237,32 @@ def rules_by_state(spark: SparkSession, root: str) -> DataFrame:
     return mining.ranked_rules(_multi(fact, group_cols=["state"]), group_cols=["state"])
 
 
+def rule_lift(spark: SparkSession, root: str) -> DataFrame:
+    return mining.rules_by_lift(_multi(_default_fact(spark, root)))
+
+
+def bundle_rules(spark: SparkSession, root: str) -> DataFrame:
+    return bundles.bundle_rules(_multi(_default_fact(spark, root)))
+
+
+def customer_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    lines = stage_table(_default_fact(spark, root).select("order_id", "customer_id", "ordered_at", "product_name"), "lines")
+    orders = mining.order_baskets(lines)
+    rules = mining.ranked_rules(mining.multi_item_baskets(orders))
+    return suggestions.suggest_products(suggestions.latest_baskets(lines, orders), rules)
+
+
+# Orders and customers.
+
+def order_value_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return order_reports.order_value_distribution(silver_from_root(spark, root).orders)
+
+
+def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    silver = silver_from_root(spark, root)
+    return order_reports.order_total_reconciliation(silver.orders, silver.items)
+
+
+def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
+    silver = silver_from_root(spark, root)
+    return order_reports.repeat_customer_rate(silver.customers, silver.orders)

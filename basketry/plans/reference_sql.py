@@ -273,6 +273,59 @@ RULES_FOR_CATEGORY_SQL = S + _rules("(SELECT * FROM default_fact WHERE category
 RULES_BY_STATE_SQL = S + _rules("(SELECT * FROM default_fact WHERE state IS NOT NULL)", group="state") + (
     "SELECT state, rank, antecedent, consequent, pair_count, support_pct, confidence_pct FROM ranked")
 
+RULE_LIFT_SQL = _RULES + """
+SELECT row_number() OVER (ORDER BY CAST(r.pair_count AS DOUBLE) / (r.basket_count * h.basket_count) DESC,
+                          r.antecedent, r.consequent) AS lift_rank,
+       r.antecedent, r.consequent, r.pair_count, r.confidence_pct,
+       CAST(h.basket_count AS DOUBLE) / n.n * 100 AS consequent_share_pct,
+       r.confidence_pct / (CAST(h.basket_count AS DOUBLE) / n.n * 100) AS lift
+FROM rules r JOIN f h ON r.consequent = h.item JOIN n ON TRUE"""
+BUNDLE_RULES_SQL = _RULES + """,
+trios AS (
+  SELECT a.item AS a, b.item AS b, c.item AS c, count(*) AS trio_count
+  FROM mi a JOIN mi b ON a.order_id = b.order_id AND a.item < b.item
+  JOIN mi c ON b.order_id = c.order_id AND b.item < c.item
+  GROUP BY a.item, b.item, c.item),
+kept AS (SELECT trios.*, n.n FROM trios JOIN n ON TRUE WHERE trio_count >= 2 AND trio_count * 2000 >= n.n),
+turned AS (
+  SELECT a AS antecedent_a, b AS antecedent_b, c AS consequent, trio_count, n FROM kept
+  UNION ALL SELECT a, c, b, trio_count, n FROM kept
+  UNION ALL SELECT b, c, a, trio_count, n FROM kept)
+SELECT antecedent_a, antecedent_b, consequent, trio_count, CAST(trio_count AS DOUBLE) / n * 100 AS support_pct,
+       CAST(trio_count AS DOUBLE) / pair_count * 100 AS confidence_pct
+FROM turned JOIN pairs ON antecedent_a = item_a AND antecedent_b = item_b"""
+CUSTOMER_SUGGESTIONS_SQL = _RULES + """,
+latest AS (
+  SELECT customer_id, order_id FROM default_fact WHERE customer_id IS NOT NULL AND ordered_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY ordered_at DESC, order_id DESC) = 1),
+held AS (SELECT l.customer_id, oi.item FROM latest l JOIN oi USING (order_id)),
+best AS (
+  SELECT h.customer_id, r.* FROM held h JOIN ranked r ON h.item = r.antecedent
+  WHERE NOT EXISTS (SELECT 1 FROM held o WHERE o.customer_id = h.customer_id AND o.item = r.consequent)
+  QUALIFY row_number() OVER (PARTITION BY h.customer_id, r.consequent ORDER BY r.rank) = 1)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY rank) AS position,
+       consequent AS suggestion, antecedent AS because_of, confidence_pct
+FROM best QUALIFY position <= 10"""
+ORDER_TOTAL_RECONCILIATION_SQL = S + """
+SELECT o.order_id, o.order_total, coalesce(line_count, 0) AS line_count, coalesce(unpriced_lines, 0) AS unpriced_lines,
+       CAST(coalesce(lines_total, 0) AS DECIMAL(38,4)) AS lines_total,
+       CAST(o.order_total - coalesce(lines_total, 0) AS DECIMAL(38,4)) AS difference
+FROM (SELECT DISTINCT order_id, order_total FROM silver_orders WHERE order_id IS NOT NULL) o
+LEFT JOIN (SELECT order_id, count(*) AS line_count, count(*) - count(quantity * unit_price) AS unpriced_lines,
+                  sum(quantity * unit_price) AS lines_total
+           FROM silver_items GROUP BY order_id) i ON o.order_id = i.order_id"""
+REPEAT_CUSTOMER_RATE_SQL = S + """
+SELECT cohort_month, count(*) AS customers, count(*) FILTER (WHERE months >= 2) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE months >= 2) AS DOUBLE) / count(*) * 100 AS repeat_rate_pct
+FROM (SELECT customer_id, CAST(date_trunc('month', min(registered_at)) AS DATE) AS cohort_month
+      FROM silver_customers WHERE customer_id IS NOT NULL GROUP BY customer_id)
+LEFT JOIN (SELECT customer_id, count(DISTINCT date_trunc('month', ordered_at)) AS months
+           FROM silver_orders GROUP BY customer_id) USING (customer_id)
+WHERE cohort_month IS NOT NULL GROUP BY cohort_month"""
+KPIS_BY_STATE_AND_MONTH_SQL = S + _kpis(
+    "(SELECT *, CAST(date_trunc('month', ordered_at) AS DATE) AS month FROM default_fact WHERE ordered_at IS NOT NULL)",
+    "state, month")
+
 KPI_ORDER_COUNT_SQL = f"SELECT order_count FROM ({_DEFAULT_KPIS})"
 KPI_TOTAL_REVENUE_SQL = f"SELECT total_revenue FROM ({_DEFAULT_KPIS})"
 KPI_LINE_COUNT_SQL = f"SELECT line_count FROM ({_DEFAULT_KPIS})"

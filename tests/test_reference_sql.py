@@ -13,7 +13,8 @@ RAW = ["clientes", "pedidos", "produtos", "itens_pedido"]
 # A cross-section for the dirty copy of the tables, which is ten times larger.
 DIRTY_SUBSET = ["coerce_numeric_columns", "standardize_date_columns", "silver_customers", "order_line_fact",
                 "kpi_summary", "kpis_by_state", "monthly_trend_by_status", "cascading_facets", "ranked_rules",
-                "rules_by_product_id", "table_completeness", "raw_table_completeness", "orphan_report"]
+                "rules_by_product_id", "bundle_rules", "customer_suggestions", "rule_lift",
+                "order_total_reconciliation", "repeat_customer_rate", "table_completeness", "raw_table_completeness", "orphan_report"]
 
 
 def _job(name):

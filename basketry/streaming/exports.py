@@ -1,28 +1,24 @@
 """Continuous ingest of export files, and a monthly revenue trend kept current.
 
 Arriving files are export-file rows ``(lote, arquivo, conteudo, recebido_em)``
-read as a stream. A re-delivered file (same batch and name) is dropped by a
-streaming de-duplication whose state lives in the query's checkpoint. Each
-micro-batch is parsed like a batch ingest and its loaded rows are stored
-under a partition named by the micro-batch id, written with dynamic
-partition overwrite: if the query stops after writing but before committing
-a batch, the restart re-runs that batch with the same id and replaces the
-same partition, so every file's rows are stored exactly once.
+read as a stream. Each micro-batch is parsed like a batch ingest and stored as
+the run of its number. If the query stops after writing but before committing a
+batch, the restart runs that batch again under the same number and replaces what
+it stored, so every file's rows are stored exactly once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.operators import fact as facts
-from basketry.operators import filters, metrics
-from basketry.plans.ingest import raw_table_from_rows
-from basketry.plans.silver import REPORT_AS_OF, build_silver
-from basketry.sources import exports
-from basketry.sources.tables import RAW_SCHEMAS, RawTables, read_table_or_empty, write_table
+from basketry.sources import export_store, exports
+from basketry.sources.tables import RawTables
+from basketry.streaming.revenue import update_monthly_revenue
 
 EXPORT_FILE_SCHEMA = T.StructType([
     T.StructField("lote", T.StringType()),
@@ -30,26 +26,6 @@ EXPORT_FILE_SCHEMA = T.StructType([
     T.StructField("conteudo", T.StringType()),
     T.StructField("recebido_em", T.TimestampType()),
 ])
-ROWS = "rows"
-FILES = "files"
-TREND = "monthly_revenue_trend"
-ROW_SCHEMA = T.StructType([
-    T.StructField("lote", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("row_number", T.LongType()),
-    T.StructField("cells", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-])
-FILE_SCHEMA = T.StructType([
-    T.StructField("lote", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("data_rows", T.LongType()),
-    T.StructField("columns", T.IntegerType()),
-    T.StructField("batch_id", T.LongType()),
-])
 
 
 def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,84 +36,65 @@ def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     return reader.parquet(landing)
 
 
+def run_name(batch_id: int) -> str:
+    """The run that stores a micro-batch; names sort like batch numbers."""
+    return f"{batch_id:012d}"
+
+
 def first_deliveries(batch: DataFrame, batch_id: int, out_root: str) -> DataFrame:
     """'.csv' files of a micro-batch that no earlier batch has, each at its earliest arrival."""
-    known = (read_table_or_empty(batch.sparkSession, f"{out_root.rstrip('/')}/{FILES}", FILE_SCHEMA)
-             .where(F.col("batch_id") != batch_id).select("lote", F.col("file_name").alias("arquivo")))
     files = exports.csv_files(batch)
     earliest = files.groupBy("lote", "arquivo").agg(F.min("recebido_em").alias("recebido_em"))
-    return (files.join(earliest, ["lote", "arquivo", "recebido_em"], "left_semi")
-            .dropDuplicates(["lote", "arquivo"]).join(known, ["lote", "arquivo"], "left_anti"))
-
-
-def store_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
-    """Parse one micro-batch of files once and store its rows and file outcomes."""
-    root = out_root.rstrip("/")
-    files = first_deliveries(batch, batch_id, out_root).persist()
-    lines = exports.export_lines(files).persist()
-    outcomes = exports.file_outcomes(files, lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    (exports.row_maps(lines, outcomes).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").options(**dynamic).partitionBy("table_name", "batch_id")
-     .parquet(f"{root}/{ROWS}"))
-    (outcomes.select("batch_id", "lote", "file_name", "table_name", "status", "data_rows", "columns")
-     .write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(f"{root}/{FILES}"))
-    lines.unpersist()
-    files.unpersist()
+    first = (files.join(earliest, ["lote", "arquivo", "recebido_em"], "left_semi")
+             .dropDuplicates(["lote", "arquivo"]))
+    if batch_id == 0:
+        return first
+    known = (export_store.stored_outcomes(batch.sparkSession, out_root).where(F.col("run") < run_name(batch_id))
+             .select("lote", F.col("file_name").alias("arquivo")))
+    return first.join(known, ["lote", "arquivo"], "left_anti")
+
+
+def _start(stream: DataFrame, checkpoint: str, available_now: bool,
+           handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def start_export_ingest(stream: DataFrame, out_root: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Start appending arriving files' rows to the raw tables under ``out_root``."""
-    writer = (stream.writeStream
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: store_batch(df, batch_id, out_root)))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Start appending arriving files' rows to the raw tables under ``out_root``; later deliveries are ignored."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        export_store.store_files(first_deliveries(batch, batch_id, out_root), out_root, run_name(batch_id))
 
+    return _start(stream, checkpoint, available_now, append)
 
-def stored_raw_tables(spark: SparkSession, out_root: str) -> RawTables:
-    """The four raw tables as appended so far, role columns under standard names."""
-    rows = read_table_or_empty(spark, f"{out_root.rstrip('/')}/{ROWS}", ROW_SCHEMA)
-    frames = {name: raw_table_from_rows(rows, name) for name in RAW_SCHEMAS}
-    return RawTables(frames["clientes"], frames["pedidos"], frames["produtos"], frames["itens_pedido"])
 
+def _current(spark: SparkSession, out_root: str) -> DataFrame:
+    return export_store.latest_files(export_store.stored_outcomes(spark, out_root))
 
-def ingest_summary(spark: SparkSession, out_root: str) -> DataFrame:
-    """``table_name, files, rows``: loaded files and rows appended per raw table."""
-    root = out_root.rstrip("/")
-    files = (read_table_or_empty(spark, f"{root}/{FILES}", FILE_SCHEMA)
-             .where(F.col("status") == exports.LOADED)
-             .groupBy("table_name").agg(F.count_distinct("lote", "file_name").alias("files")))
-    rows = (read_table_or_empty(spark, f"{root}/{ROWS}", ROW_SCHEMA)
-            .groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")))
-    return (files.join(rows, "table_name", "left")
-            .select("table_name", "files", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
 
+def stored_raw_tables(spark: SparkSession, out_root: str) -> RawTables:
+    """The four raw tables from the files that count so far, role columns under standard names."""
+    return export_store.raw_tables(spark, out_root, _current(spark, out_root))
 
-def monthly_trend_from_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    """The default-status monthly trend over everything appended so far."""
-    silver = build_silver(stored_raw_tables(spark, out_root), REPORT_AS_OF)
-    return metrics.monthly_trend(filters.filter_by_status(facts.fact_from_silver(silver)))
+
+def ingest_summary(spark: SparkSession, out_root: str) -> DataFrame:
+    """``table_name, files, rows``: loaded files that count and their rows per raw table."""
+    return _current(spark, out_root).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("data_rows").alias("rows"))
 
 
 def start_monthly_revenue(stream: DataFrame, out_root: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Append arriving files, then refresh ``<out_root>/monthly_revenue_trend``.
+    """Store arriving files and keep the monthly revenue under ``out_root`` current.
 
-    After each micro-batch the trend is recomputed from all stored rows and
-    replaced atomically, so a late file updates whichever months its orders
-    fall in and nothing is ever dropped for lateness.
+    A later delivery of a file replaces the earlier one, also when it fails.
+    After each micro-batch the trend is brought up to date from what that batch
+    changed (:mod:`basketry.streaming.revenue`), in whichever months that is.
     """
-    def refresh(df: DataFrame, batch_id: int) -> None:
-        store_batch(df, batch_id, out_root)
-        session = df.sparkSession
-        write_table(monthly_trend_from_rows(session, out_root), f"{out_root.rstrip('/')}/{TREND}")
-
-    writer = (stream.writeStream
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(refresh))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        files = exports.csv_files(exports.latest_deliveries(batch))
+        export_store.store_files(files, out_root, run_name(batch_id))
+        update_monthly_revenue(batch.sparkSession, out_root, run_name(batch_id))
+
+    return _start(stream, checkpoint, available_now, refresh)

@@ -45,7 +45,7 @@ class _Files:
         """Only files with an order id inside one of ``ranges``."""
         at = F.array_position("header", F.lit("id_pedido")).cast("int") - 1
         spans = F.array(*[F.struct(F.lit(low).cast("long").alias("low"), F.lit(high).cast("long").alias("high"))
-                          for low, high in ranges])
+                          for low, high in ranges]).cast("array<struct<low:long,high:long>>")
         low, high = F.get("lowest", at), F.get("highest", at)
         files = self.current.where(F.exists(spans, lambda s: (s["low"] <= high) & (s["high"] >= low)))
         runs = [row.run for row in files.select("run").distinct().collect()]
@@ -101,13 +101,20 @@ def update_monthly_revenue(spark: SparkSession, root: str, run: str) -> None:
     root = root.rstrip("/")
     lines = export_store.stored_lines(spark, root).where(F.col("run") <= run)
     outcomes = export_store.stored_outcomes(spark, root)
-    before = _Files(lines, export_store.latest_files(outcomes.where(F.col("run") < run)))
-    after = _Files(lines, export_store.latest_files(outcomes.where(F.col("run") <= run)))
+    # Lists of files and ids are small beside the rows they choose, and every plan below reads them.
+    kept: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist())
+        return df
+
+    before = _Files(lines, keep(export_store.latest_files(outcomes.where(F.col("run") < run))))
+    after = _Files(lines, keep(export_store.latest_files(outcomes.where(F.col("run") <= run))))
     replaced = before.current.join(after.current, _KEY, "left_anti")
-    changed = _Files(lines, replaced.unionByName(after.current.join(before.current, _KEY, "left_anti")))
+    changed = _Files(lines, keep(replaced.unionByName(after.current.join(before.current, _KEY, "left_anti"))))
 
     ids = [changed.table(name).select(F.col("id_pedido").alias("order_id")) for name in (RAW_ORDERS, RAW_ITEMS)]
-    customers = _changed_customers(changed, before, after)
+    customers = keep(_changed_customers(changed, before, after))
     old, new = before, after
     if customers.isEmpty():
         at = F.array_position("header", F.lit("id_pedido")).cast("int") - 1
@@ -123,7 +130,7 @@ def update_monthly_revenue(spark: SparkSession, root: str, run: str) -> None:
     concerned = ids[0]
     for more in ids[1:]:
         concerned = concerned.union(more)
-    concerned = concerned.distinct()
+    concerned = keep(concerned.distinct())
 
     gained = _totals(new, concerned, after.copies(RAW_CUSTOMERS, "id_cliente"))
     lost = _totals(old, concerned, before.copies(RAW_CUSTOMERS, "id_cliente")).withColumns(
@@ -143,3 +150,5 @@ def update_monthly_revenue(spark: SparkSession, root: str, run: str) -> None:
         F.sum((F.col("revenue") * _times("copies")).cast(REVENUE_TYPE)).cast(REVENUE_TYPE).alias("revenue"),
         F.sum("orders").alias("orders")).where("orders > 0")
     write_table(trend, f"{root}/{TREND}")
+    for df in kept:
+        df.unpersist()

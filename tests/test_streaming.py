@@ -69,6 +69,8 @@ def test_new_deliveries_take_back_what_old_ones_added(spark, scratch):
         [("L2", "Clientes.csv", "", T0 + dt.timedelta(4)),
          ("L1", "Pedidos.csv", ORDERS_A.replace("1/10/2024", "5/10/2024"), T0 + dt.timedelta(5))],
         [("L3", "Itens_Pedido.csv", LATE_ITEMS, T0 + dt.timedelta(6)), ("L3", "Pedidos.csv", LATE_ORDERS, T0 + dt.timedelta(6))],
+        # The catalogue alone comes again, without any order.
+        [("L2", "Produtos.csv", PRODUCTS, T0 + dt.timedelta(7))],
     ]
     seen = []
     for wave in waves:
@@ -76,4 +78,4 @@ def test_new_deliveries_take_back_what_old_ones_added(spark, scratch):
         streams.start_monthly_revenue(streams.export_file_stream(spark, landing), out, ck).awaitTermination()
         _expect_trend_of_all_files(spark, out)
         seen.append({r.month.month: (r.revenue, r.orders) for r in read_stored(spark, f"{out}/{TREND}").collect()})
-    assert seen == [{1: (10, 1), 2: (5, 1)}, {1: (90, 1)}, {1: (180, 1)}, {5: (90, 1)}, {5: (90, 1), 1: (6, 1)}]
+    assert seen == [{1: (10, 1), 2: (5, 1)}, {1: (90, 1)}, {1: (180, 1)}, {5: (90, 1)}, {5: (90, 1), 1: (6, 1)}, {5: (45, 1), 1: (3, 1)}]

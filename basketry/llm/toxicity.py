@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from basketry.llm.text_hashing import BYTE_CODES, Words, bounded_slices, hash_words, mix, powers
 
 TRAINING_DOCUMENTS = 3000
+# The highest score of a model that has learnt nothing.
+UNTOLD_SCORE = 0.1
 TRAINING_CHARS = 6000
 BEGINNINGS = (4, 5, 6, 7, 8, 10)
 MIN_DOCUMENTS = 8
@@ -156,12 +158,17 @@ def _toxic_tokens(features: np.ndarray, words: Words, labels: np.ndarray) -> tup
 
 
 def fit(texts: list[str], labels: np.ndarray, steps: int = 25) -> ToxicityModel:
-    """Fit the field to texts labelled 1 (toxic) or 0."""
+    """Fit the field to texts labelled 1 (toxic) or 0.
+
+    Without labels of both kinds, or without words that tell them apart, every
+    text gets the same score, which is below 0.5.
+    """
     words = _read_words(texts)
     features = _features(words)
     keys, gold = _toxic_tokens(features, words, labels)
-    if not len(keys):
-        share = (labels.sum() + 0.5) / (len(labels) + 1)
+    if not len(keys) or labels.min() == labels.max():
+        # Nothing tells toxic texts from others, so none is called toxic.
+        share = min((labels.sum() + 0.5) / (len(labels) + 1), UNTOLD_SCORE)
         return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), -8.0, np.zeros((2, 2)),
                              np.array([np.log(share / (1 - share)), 0, 0, 0]))
     token, key = _lookup(keys, features)

@@ -8,9 +8,9 @@ which also need the placeholder backfill and the first order of each customer
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import DEFAULT_DATE_FORMATS, DateFormat, parse_date_text
@@ -26,17 +26,28 @@ REPAIRED_COLUMNS = ("nome_produto", "categoria")
 DATE_COLUMNS = {"clientes": "data_cadastro", "pedidos": "data_pedido"}
 
 
-def silver_products(raw_products: DataFrame, rules: Sequence[tuple[str, str]] = MOJIBAKE_RULES) -> DataFrame:
-    """One row per raw product row: repaired name and category, numeric price."""
+def _carried(carry: Mapping[str, str] | None) -> list[Column]:
+    """Raw columns to keep as they are, under new names."""
+    return [F.col(raw).alias(name) for name, raw in (carry or {}).items()]
+
+
+def silver_products(raw_products: DataFrame, rules: Sequence[tuple[str, str]] = MOJIBAKE_RULES,
+                    carry: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per raw product row: repaired name and category, numeric price.
+
+    ``carry`` maps names of further columns to the raw columns they copy.
+    """
     return raw_products.select(
         F.col("id_produto").alias("product_id"),
         repair_text("nome_produto", rules).alias("product_name"),
         repair_text("categoria", rules).alias("category"),
         parse_money("preco").alias("price"),
+        *_carried(carry),
     )
 
 
-def silver_orders(raw_orders: DataFrame, formats: Sequence[DateFormat] = DEFAULT_DATE_FORMATS) -> DataFrame:
+def silver_orders(raw_orders: DataFrame, formats: Sequence[DateFormat] = DEFAULT_DATE_FORMATS,
+                  carry: Mapping[str, str] | None = None) -> DataFrame:
     """One row per raw order row: parsed date, numeric total, status text unchanged."""
     return raw_orders.select(
         F.col("id_pedido").alias("order_id"),
@@ -44,16 +55,18 @@ def silver_orders(raw_orders: DataFrame, formats: Sequence[DateFormat] = DEFAULT
         parse_date_text("data_pedido", formats).alias("ordered_at"),
         parse_money("valor_total").alias("order_total"),
         F.col("status"),
+        *_carried(carry),
     )
 
 
-def silver_order_items(raw_items: DataFrame) -> DataFrame:
+def silver_order_items(raw_items: DataFrame, carry: Mapping[str, str] | None = None) -> DataFrame:
     """One row per raw line; orphan and repeated lines stay, quantity unchanged."""
     return raw_items.select(
         F.col("id_pedido").alias("order_id"),
         F.col("id_produto").alias("product_id"),
         F.col("quantidade").cast("bigint").alias("quantity"),
         parse_money("preco_unitario").alias("unit_price"),
+        *_carried(carry),
     )
 
 
@@ -84,7 +97,8 @@ def reconcile_registration_dates(customers: DataFrame, first_orders: DataFrame)
 
 
 def silver_customers(raw_customers: DataFrame, raw_orders: DataFrame, as_of: dt.date,
-                     formats: Sequence[DateFormat] = DEFAULT_DATE_FORMATS) -> DataFrame:
+                     formats: Sequence[DateFormat] = DEFAULT_DATE_FORMATS,
+                     carry: Mapping[str, str] | None = None) -> DataFrame:
     """Customers plus placeholders for unknown ids, with corrected registration dates.
 
     Placeholders are added before the dates are reconciled, so they too move
@@ -98,10 +112,11 @@ def silver_customers(raw_customers: DataFrame, raw_orders: DataFrame, as_of: dt.
         F.col("nome").alias("customer_name"),
         F.col("estado").alias("state"),
         parse_date_text("data_cadastro", formats).alias("registered_before"),
+        *_carried(carry),
     )
     firsts = first_order_per_customer(orders)
     return (reconcile_registration_dates(parsed, firsts)
-            .select("customer_id", "customer_name", "state", "registered_at"))
+            .select("customer_id", "customer_name", "state", "registered_at", *(carry or {})))
 
 
 def raw_text_values(table: DataFrame, column: str, value) -> DataFrame:

@@ -13,6 +13,8 @@ lines, exactly as the joins define.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,23 @@ FACT_COLUMNS = (
 )
 
 
+def without_clashes(right: DataFrame, table: str, taken: Iterable[str], keys: Iterable[str] = ()) -> DataFrame:
+    """Put ``table`` in front of those columns of ``right`` whose names are ``taken``, except join ``keys``.
+
+    Names compare without case, as Spark resolves them.
+    """
+    used, kept = {c.lower() for c in taken}, {c.lower() for c in keys}
+    own, renames = {c.lower() for c in right.columns}, {}
+    for column in right.columns:
+        if column.lower() in used - kept:
+            name = f"{table}_{column}"
+            while name.lower() in used | own:
+                name = f"{table}_{name}"
+            renames[column] = name
+            own.add(name.lower())
+    return right.withColumnsRenamed(renames)
+
+
 def join_items_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Inner equi-join of lines and orders on ``order_id``; NULL never matches.
 
@@ -34,13 +53,16 @@ def join_items_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     join: compressed Parquet can make the lines look small enough to
     broadcast, and building a hash table of every line in one place is slower
     than shuffling both sides, which the basket aggregate on ``order_id``
-    then reuses. Adaptive execution still splits skewed partitions.
+    then reuses. Adaptive execution still splits skewed partitions. A column that
+    both have besides the key stays the line's; the order's is renamed.
     """
+    orders = without_clashes(orders, "orders", items.columns, ["order_id"])
     return items.hint("merge").join(orders, "order_id", "inner")
 
 
 def enrich_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Left join on ``product_id``: lines of unknown products stay, once."""
+    products = without_clashes(products, "products", lines.columns, ["product_id"])
     return lines.join(products, "product_id", "left")
 
 
@@ -49,7 +71,7 @@ def enrich_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
     Lines of orders without a customer meet the NULL-id placeholder.
     """
-    right = customers.withColumnRenamed("customer_id", "_customer_key")
+    right = without_clashes(customers.withColumnRenamed("customer_id", "_customer_key"), "customers", lines.columns)
     joined = lines.join(right, lines["customer_id"].eqNullSafe(right["_customer_key"]), "left")
     return joined.drop("_customer_key")
 
@@ -85,9 +107,19 @@ def order_line_fact(items: DataFrame, orders: DataFrame, products: DataFrame | N
     """Build the fact from silver tables; dimensions are optional.
 
     Orders meet their customers and lines meet their products first, while both
-    are narrow; lines and orders meet last, on the key that baskets reuse. Measures are zero-filled and ``line_revenue`` added.
-    Columns follow :data:`FACT_COLUMNS`, less any the inputs do not have.
+    are narrow; lines and orders meet last, on the key that baskets reuse.
+    Measures are zero-filled and ``line_revenue`` added. Columns follow
+    :data:`FACT_COLUMNS`, less any the inputs do not have, and then all others.
+    Of tables that share a column name besides their keys, the first of lines,
+    orders, products and customers keeps it; the others' get their table's name
+    in front, such as ``orders_note``.
     """
+    taken = [*items.columns, *orders.columns]
+    if products is not None:
+        products = without_clashes(products, "products", taken, ["product_id"])
+        taken += products.columns
+    if customers is not None:
+        customers = without_clashes(customers, "customers", taken, ["customer_id"])
     wide_orders = enrich_customers(orders, customers) if customers is not None else orders
     lines = enrich_products(items, products) if products is not None else items
     lines = line_revenue(zero_fill_measures(join_items_orders(lines, wide_orders)))

@@ -72,11 +72,17 @@ def test_no_measure_columns_give_zero_revenue(spark):
     assert facts.line_revenue(lines).first().line_revenue == Decimal("0.0000")
 
 
-def test_clashing_column_keeps_items_name(spark):
-    items = spark.createDataFrame([(1, 5, "line")], "order_id bigint, product_id bigint, note string")
-    orders = spark.createDataFrame([(1, None, "order")], "order_id bigint, customer_id bigint, note string")
-    out = facts.join_items_orders(items, orders.withColumnRenamed("note", "orders_note"))
-    assert out.first().note == "line" and out.first().orders_note == "order"
+def test_shared_column_names_keep_rows_and_columns(spark):
+    items = spark.createDataFrame([(1, 5, "line"), (1, 6, "other")], "order_id bigint, product_id bigint, note string")
+    orders = spark.createDataFrame([(1, 8, "order", "o")], "order_id bigint, customer_id bigint, Note string, tag string")
+    products = spark.createDataFrame([(5, "product", "p")], "product_id bigint, note string, tag string")
+    customers = spark.createDataFrame([(8, "customer", "c")], "customer_id bigint, note string, customers_note string")
+    fact = facts.order_line_fact(items, orders, products, customers)
+    rows = {r.product_id: r.asDict() for r in fact.collect()}
+    assert rows[5] == {"order_id": 1, "product_id": 5, "customer_id": 8, "line_revenue": 0, "note": "line", "orders_Note": "order",
+                       "tag": "o", "products_note": "product", "products_tag": "p", "customers_customers_note": "customer",
+                       "customers_note": "c"}
+    assert (rows[6]["note"], rows[6]["products_note"], rows[6]["customers_note"]) == ("other", None, "c")
 
 
 def test_numeric_category_codes_compare_as_text(spark):

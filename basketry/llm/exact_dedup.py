@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.text_hashing import bounded_slices
 
-FLUSH_BYTES = 64 << 20
+FLUSH_BYTES = 16 << 20
 BATCH_BYTES = 4 << 20
 _PARTIAL = "content binary, length long, text_sha256 string, smallest long, largest long, copies long"
 _CLASS = "text_sha256 string, smallest_id long, keep_id long, group_size long"

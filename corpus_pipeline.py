@@ -24,9 +24,9 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the toxicity model rejects."""
+    """Drop documents that the toxicity model rejects; without usable labels it rejects none."""
     model = toxicity.train(docs, read_table(spark, root, "labels"))
-    return docs.where(toxicity.toxicity_score(F.col("text"), model) < 0.5)
+    return _without(docs, toxicity.score_toxicity(docs, model).where("score >= 0.5"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -41,6 +41,7 @@ from basketry.llm.staging import Workspace
 from basketry.llm.text_hashing import bounded_slices, counters, hash_words, mix, shingles, word_table
 
 SIMILARITY_PERCENT = 75
+SLICE_BYTES = 1 << 19
 REGISTERS = 128
 BAND = 4
 BASE = 1.001
@@ -106,7 +107,7 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
 
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_slices(batches):
+    for batch in bounded_slices(batches, max_bytes=SLICE_BYTES):
         sets = shingle_sets(_texts(batch))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -128,7 +129,7 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_slices(batches):
+    for batch in bounded_slices(batches, max_bytes=SLICE_BYTES):
         sets = shingle_sets(_texts(batch))
         ends = np.cumsum([0, *map(len, sets)])
         values = pa.array(np.concatenate(sets).view(np.int64) if sets else np.empty(0, np.int64))

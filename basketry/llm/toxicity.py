@@ -32,7 +32,7 @@ BEGINNINGS = (4, 5, 6, 7, 8, 10)
 MIN_DOCUMENTS = 8
 MIN_SHARE = 0.02
 MIN_PRECISION = 0.9
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _LETTERS = np.zeros(256, bool)
 _LETTERS[np.r_[ord("a"):ord("z") + 1, 128:256]] = True
 

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark import SparkFiles
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
@@ -186,3 +186,24 @@ class Tokenizer:
                 yield _decode_array(_codec(name), rows)
 
         return decode(ids)
+
+    def round_trips(self, docs: DataFrame) -> DataFrame:
+        """``(doc_id, n_tokens, ids, restored)``: ids of every text, and whether decoding them gives it back.
+
+        Encodes and decodes in one pass, a slice of texts at a time.
+        """
+        name = self._name
+
+        def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            codec = _codec(name)
+            for part in bounded_slices(batches, max_bytes=SLICE_BYTES):
+                texts = part.column("text")
+                ids = _encode_array(codec, texts)
+                restored = pc.equal(_decode_array(codec, ids), pc.fill_null(texts.cast(pa.binary()), b""))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pc.list_value_length(ids), ids, restored],
+                    ["doc_id", "n_tokens", "ids", "restored"])
+
+        kind = docs.schema["doc_id"].dataType.simpleString()
+        return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
+            code, f"doc_id {kind}, n_tokens int, ids array<int>, restored boolean")

@@ -47,10 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``(doc_id, n_tokens, ids, restored)``: token ids, and whether decoding them gives the text back."""
     tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "ids", tokenizer.encode(F.col("text")))
-    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids",
-                          (tokenizer.decode(F.col("ids")) == F.encode("text", "utf-8")).alias("restored"))
+    return tokenizer.round_trips(docs)
 
 
 STAGES = [

@@ -2,18 +2,20 @@
 
 A gear rolling hash over the last 16 bytes decides where chunks end: after each
 byte whose hash is the lowest of its surroundings. Borders therefore depend on
-nearby content alone, and an insertion moves only the chunks it touches. Chunks
-are deduplicated by digest: the occurrence with the smallest identifier and
-position is the original, all others are copies. Copies at the same distance
-from originals in the same document form a passage, which tells a repeated
-passage from common phrases that happen to stand together. Passages with fewer
-than ``MIN_PASSAGE`` copied bytes, such as headings, are not reported.
-
-A chunk that fills a third of the table is counted before the shuffle and never
-gathered. A-Z are lower-cased and white space counts as spaces. Odd input: null
-and empty texts have no chunks; documents with a null identifier are left out,
-as nothing could refer to them; repetitions within one document do not count.
-Extra columns are ignored.
+nearby content of the same text alone, and an insertion moves only the chunks it
+touches. Single chunks are a few words and common by chance, so they are
+deduplicated in units: from each chunk on, as many as make ``MIN_PASSAGE`` bytes.
+The occurrence of a unit with the smallest identifier is the original, all others
+are copies. Copies that touch and have their originals in the same document form
+a passage, so a passage is found in full even where earlier documents hold only
+parts of it.
+
+Units that fill a large share of the table are found first. They are few by
+definition, so they are sent to all tasks, and their copies are never gathered
+by digest. A-Z are lower-cased and white space counts as spaces. Odd input: null
+and empty texts have no chunks, and shorter ones than ``MIN_PASSAGE`` no units;
+documents with a null identifier are left out, as nothing could refer to them;
+repetitions within one document do not count. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -25,88 +27,103 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.staging import Workspace
 from basketry.llm.text_hashing import BYTE_CODES, bounded_slices, mix, powers
 
 SURROUNDINGS = 12
 MIN_PASSAGE = 100
-MAX_GAP = 64
+MAX_COMMON = 1000
 GEAR_BYTES = 16
 _SPACED = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _GEAR = (BYTE_CODES >> np.uint64(32)).astype(np.uint32)
 
 
-def gear_hash(content: np.ndarray) -> np.ndarray:
-    """At each byte, the rolling hash h = 2h + gear[byte] modulo 2**32 over the last ``GEAR_BYTES`` bytes."""
-    total, width = _GEAR[content], 1
+def gear_hash(codes: np.ndarray) -> np.ndarray:
+    """At each byte, the rolling hash h = 2h + code modulo 2**32 over the last ``GEAR_BYTES`` codes."""
+    total, width = codes.copy(), 1
     while width < GEAR_BYTES:
         total[width:] += total[:-width] << np.uint32(width)
         width *= 2
     return total
 
 
-def chunk_ends(content: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
-    """Ends of all chunks: after bytes with the lowest hash around them, and at the end of each text."""
-    hashes = gear_hash(content)
-    padded = np.pad(hashes, SURROUNDINGS, constant_values=np.iinfo(np.uint32).max)
-    lowest, width, wanted = padded, 1, 2 * SURROUNDINGS + 1
+def chunk_ends(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ends of all chunks in the joined texts, and how many each text has.
+
+    Chunks end after bytes with the lowest hash around them, and where their text ends.
+    While hashing, a gap as wide as the hash keeps neighbouring texts apart.
+    """
+    sizes = np.array([len(t) for t in texts])
+    content = np.frombuffer((b"\0" * GEAR_BYTES).join([*texts, b""]), np.uint8)
+    inside = np.repeat(np.tile([True, False], len(texts)), np.column_stack((sizes, np.full(len(texts), GEAR_BYTES))).ravel())
+    hashes = np.where(inside, gear_hash(np.where(inside, _GEAR[content], np.uint32(0))), np.iinfo(np.uint32).max)
+    lowest, width, wanted = np.pad(hashes, SURROUNDINGS, constant_values=np.iinfo(np.uint32).max), 1, 2 * SURROUNDINGS + 1
     while width < wanted:
         step = min(width, wanted - width)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         width += step
-    last = np.zeros(len(content) + 1, bool)
-    last[1:] = hashes == lowest
-    last[text_ends] = True
-    return np.flatnonzero(last[1:]) + 1
+    last = (hashes == lowest)[inside]
+    text_ends = np.cumsum(sizes)
+    last[text_ends[sizes > 0] - 1] = True
+    ends = np.flatnonzero(last) + 1
+    return ends, np.diff(np.searchsorted(ends, text_ends, "right"), prepend=0)
 
 
-def digests(content: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 64-bit digest of the bytes from each start to the next."""
+def digests(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of the bytes of each range; ranges may overlap."""
     up, down = powers(len(content))
-    return mix(np.add.reduceat(BYTE_CODES[content] * up, starts) * down[starts])
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[content] * up)))
+    return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_slices(batches):
         texts = [(x or b"").lower().translate(_SPACED) for x in batch.column("text").cast(pa.binary()).to_pylist()]
         content = np.frombuffer(b"".join(texts), np.uint8)
         if not len(content):
             continue
+        borders, counts = chunk_ends(texts)
         text_ends = np.cumsum([len(t) for t in texts])
-        ends = chunk_ends(content, text_ends)
-        starts = np.concatenate(([0], ends[:-1]))
-        owner = np.searchsorted(text_ends, starts, "right")
-        begins = (text_ends - [len(t) for t in texts])[owner]
+        owner = np.repeat(np.arange(len(texts)), counts)
+        starts = np.concatenate(([0], borders[:-1]))
+        whole = starts + MIN_PASSAGE <= text_ends[owner]
+        starts, owner = starts[whole], owner[whole]
+        ends = borders[np.searchsorted(borders, starts + MIN_PASSAGE)]
+        begins = text_ends[owner] - np.array([len(t) for t in texts])[owner]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(digests(content, starts).view(np.int64)), batch.column("doc_id").take(pa.array(owner)),
+            [pa.array(digests(content, starts, ends).view(np.int64)), batch.column("doc_id").take(pa.array(owner)),
              pa.array(starts - begins, pa.int32()), pa.array(ends - begins, pa.int32())],
             ["digest", "doc_id", "start", "end"])
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """``(digest, doc_id, start, end)``: the chunks of every text, with byte positions."""
+def units(docs: DataFrame) -> DataFrame:
+    """``(digest, doc_id, start, end)``: from each chunk on, the fewest that make ``MIN_PASSAGE`` bytes; byte positions."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.where("doc_id IS NOT NULL").mapInArrow(
-        _chunk_rows, "digest long, doc_id long, start int, end int")
+        _unit_rows, "digest long, doc_id long, start int, end int")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``(doc_id, start, end, original_id)``: passages whose text occurs earlier.
+    """``(doc_id, start, end, original_id)``: passages whose text occurs in an earlier document.
 
     ``start`` and ``end`` are byte positions in the text; ``original_id`` is the
-    document that holds the passage first.
+    document that holds the passage first. Passages with different originals may overlap.
     """
-    cut = chunks(docs)
-    originals = (cut.groupBy("digest")
-                 .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
-                 .where("first.doc_id < last").select("digest", "first"))
-    copies = (cut.join(originals, "digest").where("doc_id != first.doc_id")
-              .select("doc_id", "start", "end", F.col("first.doc_id").alias("original_id"),
-                      (F.col("start") - F.col("first.start")).alias("distance")))
-    aligned = ("doc_id", "original_id", "distance")
-    ordered = Window.partitionBy(*aligned).orderBy("start")
-    opens = F.col("start") > F.coalesce(F.lag("end").over(ordered), F.lit(-MAX_GAP - 1)) + MAX_GAP
-    return (copies.withColumn("opens", opens.cast("int")).withColumn("run", F.sum("opens").over(ordered))
-            .groupBy(*aligned, "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum(F.expr("end - start")).alias("copied"))
-            .where(F.col("copied") >= MIN_PASSAGE)
+    cut = units(docs)
+    originals = Workspace(docs.sparkSession, "passages").store(
+        cut.groupBy("digest").agg(F.min("doc_id").alias("original_id"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+        .where("original_id < last").select("digest", "original_id", "n"))
+    # No more than MAX_COMMON digests can each have that share of all occurrences.
+    share = (originals.agg(F.sum("n")).first()[0] or 0) / MAX_COMMON
+    common = F.broadcast(originals.where(F.col("n") > share).select("digest", F.col("original_id").alias("common_id")))
+    marked = cut.join(common, "digest", "left")
+    rare = (marked.where("common_id IS NULL").drop("common_id")
+            .join(originals.where(F.col("n") <= share).select("digest", "original_id").hint("merge"), "digest"))
+    copies = (marked.where("common_id IS NOT NULL").withColumnRenamed("common_id", "original_id").unionByName(rare)
+              .where("doc_id != original_id"))
+    ordered = Window.partitionBy("doc_id", "original_id").orderBy("start", "end")
+    opens = F.col("start") > F.coalesce(F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    return (copies.select("doc_id", "original_id", "start", "end", opens.cast("int").alias("opens"))
+            .withColumn("run", F.sum("opens").over(ordered))
+            .groupBy("doc_id", "original_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
             .select("doc_id", "start", "end", "original_id"))

@@ -96,11 +96,27 @@ def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["digest", "doc_id", "start", "end"])
 
 
-def units(docs: DataFrame) -> DataFrame:
-    """``(digest, doc_id, start, end)``: from each chunk on, the fewest that make ``MIN_PASSAGE`` bytes; byte positions."""
+def _with_originals(digest: np.ndarray, original: np.ndarray):
+    """Units whose digest is among the given sorted ones, with the originals of these; all others have none."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _unit_rows(batches):
+            own = batch.column("digest").to_numpy()
+            at = np.minimum(np.searchsorted(digest, own), max(len(digest) - 1, 0))
+            known = digest[at] == own if len(digest) else np.zeros(len(own), bool)
+            yield batch.append_column("original_id", pa.array(original[at] if len(digest) else own, mask=~known))
+
+    return find
+
+
+def units(docs: DataFrame, common: tuple[np.ndarray, np.ndarray] = (np.empty(0, np.int64), np.empty(0, np.int64))) -> DataFrame:
+    """``(digest, doc_id, start, end, original_id)``: from each chunk on, the fewest that make ``MIN_PASSAGE`` bytes.
+
+    ``start`` and ``end`` are byte positions. ``original_id`` comes from ``common``,
+    sorted digests and their originals, and is null for all other units.
+    """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.where("doc_id IS NOT NULL").mapInArrow(
-        _unit_rows, "digest long, doc_id long, start int, end int")
+        _with_originals(*common), "digest long, doc_id long, start int, end int, original_id long")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -109,18 +125,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``start`` and ``end`` are byte positions in the text; ``original_id`` is the
     document that holds the passage first. Passages with different originals may overlap.
     """
-    cut = units(docs)
     originals = Workspace(docs.sparkSession, "passages").store(
-        cut.groupBy("digest").agg(F.min("doc_id").alias("original_id"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+        units(docs).groupBy("digest")
+        .agg(F.min("doc_id").alias("original_id"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
         .where("original_id < last").select("digest", "original_id", "n"))
     # No more than MAX_COMMON digests can each have that share of all occurrences.
     share = (originals.agg(F.sum("n")).first()[0] or 0) / MAX_COMMON
-    common = F.broadcast(originals.where(F.col("n") > share).select("digest", F.col("original_id").alias("common_id")))
-    marked = cut.join(common, "digest", "left")
-    rare = (marked.where("common_id IS NULL").drop("common_id")
+    common = originals.where(F.col("n") > share).orderBy("digest").select("digest", "original_id").toArrow()
+    cut = units(docs, tuple(common.column(name).to_numpy() for name in ("digest", "original_id")))
+    rare = (cut.where("original_id IS NULL").drop("original_id")
             .join(originals.where(F.col("n") <= share).select("digest", "original_id").hint("merge"), "digest"))
-    copies = (marked.where("common_id IS NOT NULL").withColumnRenamed("common_id", "original_id").unionByName(rare)
-              .where("doc_id != original_id"))
+    copies = cut.where("original_id IS NOT NULL").unionByName(rare).where("doc_id != original_id")
     ordered = Window.partitionBy("doc_id", "original_id").orderBy("start", "end")
     opens = F.col("start") > F.coalesce(F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     return (copies.select("doc_id", "original_id", "start", "end", opens.cast("int").alias("opens"))

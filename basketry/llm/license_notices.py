@@ -1,7 +1,9 @@
 """Common licence notices by family, the templates that scans compare paragraphs with."""
 
+import re
+
 # Wordings that projects put into their files, after the licences' own instructions.
-NOTICES: dict[str, tuple[str, ...]] = {
+FULL_NOTICES: dict[str, tuple[str, ...]] = {
     "mit": (
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
@@ -59,3 +61,40 @@ OTHER_LEGAL_WORDS = (
     "See the license file for details.", "The public library is open until six.",
     "Free software was handed out at the fair.", "He redistributed the leaflets without permission.",
 )
+
+# Short names of each family's licences, and how files refer to a licence by its name.
+NAMES: dict[str, tuple[str, ...]] = {
+    "mit": ("MIT",),
+    "apache-2.0": ("Apache-2.0", "Apache"),
+    "gpl": ("GPLv2", "GPLv3", "GPL-2.0", "GPL-3.0", "GPL-3.0-or-later", "GNU GPL"),
+    "lgpl": ("LGPLv2.1", "LGPLv3", "LGPL-2.1", "LGPL-3.0", "GNU LGPL"),
+    "bsd": ("BSD", "BSD-2-Clause", "BSD-3-Clause"),
+    "mpl-2.0": ("MPL-2.0", "MPLv2"),
+    "cc-by": ("CC BY 4.0", "CC BY 3.0"),
+    "cc-by-sa": ("CC BY-SA 4.0", "CC BY-SA 3.0"),
+    "cc-by-nc": ("CC BY-NC 4.0", "CC BY-NC 3.0"),
+    "public-domain": ("CC0", "CC0 1.0", "CC0-1.0", "Unlicense"),
+}
+REFERENCES = (
+    "SPDX-License-Identifier: {}", "License: {}", "{} License", "Licensed under {}", "Licensed under the {} license.",
+    "Released under the {} license.", "This file is distributed under the {} license.",
+)
+# Sentences that name a licence without granting it.
+MENTIONS = ("The {} license is popular.", "We discussed {} and other licenses.", "I prefer {} for small projects.")
+
+
+def _references(names: tuple[str, ...]) -> tuple[str, ...]:
+    """Every reference to these names; a name with a number, such as GPLv3, also stands alone."""
+    return tuple(form.format(name) for name in names
+                 for form in (*REFERENCES, *(["{}"] if re.search("[0-9]", name) else [])))
+
+
+NOTICES = {family: (*notices, *_references(NAMES[family])) for family, notices in FULL_NOTICES.items()}
+
+
+def refusals(family: str) -> list[str]:
+    """What resembles a family's notices but grants nothing: their negations, and mentions of its names."""
+    denied = [re.sub(r"\b(licensed|released|distributed)\b", r"not \1", notice, count=1, flags=re.IGNORECASE)
+              for notice in NOTICES[family]]
+    return [d for d, notice in zip(denied, NOTICES[family], strict=True) if d != notice] + [
+        mention.format(name) for name in NAMES[family] for mention in MENTIONS]

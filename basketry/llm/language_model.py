@@ -5,8 +5,8 @@ or more, plus a few classes for rarer words by their shape. One model counts the
 target corpus, the other all documents. A token's loss difference is its loss
 under the target model less its loss under the background model, and a document's
 score is the mean over its tokens: the lower, the closer to the target. A
-document's own word pairs are left out of the pair counts that score it, as it
-would otherwise only be recognised.
+document's own words and word pairs are left out of all counts that score it, as
+it would otherwise only be recognised.
 
 Pairs of the most frequent words fit a table of fixed size, which every task gets.
 All other pairs are dealt to buckets by hash. A bucket holds every occurrence of
@@ -39,6 +39,7 @@ BIGRAM_WEIGHT = 0.7
 CHUNK_ROWS = 8192
 BUCKET_TOKENS = 8_000_000
 MIN_BUCKETS = 64
+OWN_COUNTS = ("of_word", "of_before", "of_text")
 _IN_WORD = word_table()
 
 
@@ -93,6 +94,15 @@ class Vocabulary:
         before[first[:-1][first[:-1] < len(tokens)]] = 0
         return before * len(self) + tokens, first
 
+    def own_counts(self, pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """For each token, what its text alone adds to the counts of its word, of the word before, and of all words."""
+        sizes = np.diff(first)
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        _, at, counts = np.unique(rows * len(self) + pairs % len(self), return_inverse=True, return_counts=True)
+        words = counts[at]
+        before = np.where(pairs < len(self), 1, np.concatenate(([1], words[:-1]))[:len(words)])
+        return np.stack((words, before, sizes[rows])).astype(np.int32)
+
     def is_frequent(self, pairs: np.ndarray) -> np.ndarray:
         return (pairs // len(self) < self.frequent) & (pairs % len(self) < self.frequent)
 
@@ -100,14 +110,22 @@ class Vocabulary:
         """Places of frequent pairs in the dense table."""
         return pairs // len(self) * self.frequent + pairs % len(self)
 
-    def differences(self, pairs: np.ndarray, n_all: np.ndarray, n_target: np.ndarray) -> np.ndarray:
-        """Target loss less background loss of pairs with these counts."""
+    def differences(self, pairs: np.ndarray, n_all: np.ndarray, n_target: np.ndarray, own: np.ndarray,
+                    in_target: np.ndarray) -> np.ndarray:
+        """Target loss less background loss of pairs with these counts, which leave out the text they are in.
+
+        ``own`` is what that text adds to the other counts, and ``in_target`` whether it is in the target corpus.
+        """
         if not self.counts[1].any():
             return np.zeros(len(pairs))
         before, words = np.divmod(pairs, len(self))
-        background, target = (_losses(n, total[before], (total[words] + 0.5) / (total[1:].sum() + 0.5 * (len(self) - 1)))
-                              for n, total in zip((n_all, n_target), self.counts, strict=True))
-        return target - background
+        losses = []
+        for n, total, counted in ((n_all, self.counts[0], 1), (n_target, self.counts[1], in_target)):
+            of_word, of_before, of_all = own * counted
+            share = ((np.maximum(total[words] - of_word, 0) + 0.5)
+                     / (total[1:].sum(dtype=float) - of_all + 0.5 * (len(self) - 1)))
+            losses.append(_losses(n, np.maximum(total[before] - of_before, 0), share))
+        return losses[1] - losses[0]
 
 
 def _losses(together: np.ndarray, before: np.ndarray, share: np.ndarray) -> np.ndarray:
@@ -184,11 +202,12 @@ def _frequent_counts(docs: DataFrame, shared) -> np.ndarray:
     return counts
 
 
-def _row_sums(vocabulary: Vocabulary, pairs: np.ndarray, rows: np.ndarray, target: np.ndarray,
+def _row_sums(vocabulary: Vocabulary, pairs: np.ndarray, rows: np.ndarray, target: np.ndarray, own: np.ndarray,
               dense: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Rows in order, and the sum of their tokens' loss differences.
 
     Counts come from the ``dense`` table, or else from the given pairs, which then are all there are.
+    ``own`` holds the :meth:`Vocabulary.own_counts` of each pair.
     """
     if not len(pairs):
         return rows, np.empty(0)
@@ -196,13 +215,14 @@ def _row_sums(vocabulary: Vocabulary, pairs: np.ndarray, rows: np.ndarray, targe
     pairs, rows, target = pairs[order], rows[order], target[order]
     new_pair = np.diff(pairs, prepend=-1) != 0
     at = np.flatnonzero(new_pair | (np.diff(rows, prepend=-1) != 0))
-    own = np.diff(at, append=len(pairs))
+    together = np.diff(at, append=len(pairs))
     if dense is None:
         number = np.cumsum(new_pair) - 1
         n_all, n_target = np.bincount(number)[number[at]], np.bincount(number, target)[number[at]]
     else:
         n_all, n_target = dense[:, vocabulary.dense(pairs[at])]
-    values = own * vocabulary.differences(pairs[at], n_all - own, n_target - own * target[at])
+    values = together * vocabulary.differences(pairs[at], n_all - together, n_target - together * target[at],
+                                               own[:, order[at]], target[at])
     found, place = np.unique(rows[at], return_inverse=True)
     return found, np.bincount(place, values)
 
@@ -224,9 +244,11 @@ def _rare_pairs(shared, buckets: int):
             bucket, chunk = bucket[order], chunk[order]
             starts = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(chunk, prepend=-1) != 0))
             at = 2 * place + _per_token(batch, "is_target", first)[rare]
+            own = vocabulary.own_counts(pairs, first)[:, rare[order]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[starts]), pa.array(chunk[starts]), _lists(pairs[rare][order], starts, pa.int64()),
-                 _lists(at[order].astype(np.int16), starts, pa.int16())], ["bucket", "chunk", "pairs", "at"])
+                 _lists(at[order].astype(np.int16), starts, pa.int16()), *(_lists(x, starts, pa.int32()) for x in own)],
+                ["bucket", "chunk", "pairs", "at", *OWN_COUNTS])
 
     return deal
 
@@ -235,8 +257,9 @@ def _score_bucket(shared):
     def score(table: pa.Table) -> pa.Table:
         at = pc.list_flatten(table.column("at")).to_numpy()
         chunk = np.repeat(table.column("chunk").to_numpy(), pc.list_value_length(table.column("at")).to_numpy())
+        own = np.stack([pc.list_flatten(table.column(name)).to_numpy() for name in OWN_COUNTS])
         rows, sums = _row_sums(shared.value, pc.list_flatten(table.column("pairs")).to_numpy(),
-                               chunk * CHUNK_ROWS + (at >> 1), at & 1)
+                               chunk * CHUNK_ROWS + (at >> 1), at & 1, own)
         chunk, place = np.divmod(rows, CHUNK_ROWS)
         starts = np.flatnonzero(np.diff(chunk, prepend=-1))
         return pa.table({"chunk": chunk[starts], "at": _lists(place.astype(np.int16), starts, pa.int16()),
@@ -253,7 +276,8 @@ def _frequent_sums(shared, dense):
             chosen, sums = shared.value.is_frequent(pairs), np.zeros(batch.num_rows)
             places = np.repeat(np.arange(batch.num_rows), np.diff(first))[chosen]
             found, values = _row_sums(shared.value, pairs[chosen], places,
-                                      _per_token(batch, "is_target", first)[chosen].astype(int), dense.value)
+                                      _per_token(batch, "is_target", first)[chosen].astype(int),
+                                      shared.value.own_counts(pairs, first)[:, chosen], dense.value)
             sums[found] = values
             chunk, at = np.divmod(batch.column("row").to_numpy(), CHUNK_ROWS)
             yield pa.RecordBatch.from_arrays(
@@ -282,7 +306,8 @@ def score_documents(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFram
     dense = context.broadcast(_frequent_counts(stored, shared))
     buckets = max(MIN_BUCKETS, int(vocabulary.counts[0, 1:].sum(dtype=float) / BUCKET_TOKENS))
     rare = (stored.select("text", "is_target", "row")
-            .mapInArrow(_rare_pairs(shared, buckets), "bucket int, chunk long, pairs array<long>, at array<short>")
+            .mapInArrow(_rare_pairs(shared, buckets), "bucket int, chunk long, pairs array<long>, at array<short>, "
+                        + ", ".join(f"{name} array<int>" for name in OWN_COUNTS))
             .groupBy("bucket").applyInArrow(_score_bucket(shared), "chunk long, at array<short>, sums array<float>"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = stored.mapInArrow(_frequent_sums(shared, dense), f"chunk long, at short, doc_id {kind}, n_tokens long, sum double")

@@ -20,6 +20,7 @@ ignored.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,7 +40,6 @@ BIGRAM_WEIGHT = 0.7
 CHUNK_ROWS = 8192
 BUCKET_TOKENS = 8_000_000
 MIN_BUCKETS = 64
-OWN_COUNTS = ("of_word", "of_before", "of_text")
 _IN_WORD = word_table()
 
 
@@ -231,6 +231,24 @@ def _lists(values: np.ndarray, starts: np.ndarray, kind: pa.DataType) -> pa.List
     return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), pa.array(values, kind))
 
 
+def _narrow(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Each record's counts as bytes, of the smallest integer type that holds them all."""
+    records = (values[a:b] for a, b in itertools.pairwise([*starts, len(values)]))
+    return pa.array([x.astype(np.min_scalar_type(x.max())).tobytes() for x in records], pa.binary())
+
+
+def _widen(column: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    """All counts that :func:`_narrow` stored in records of these sizes."""
+    return np.concatenate([np.frombuffer(x, f"u{len(x) // n}") for x, n in zip(column.to_pylist(), sizes, strict=True)])
+
+
+def _text_starts(at: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where a record's tokens pass on to another text."""
+    new = np.diff(at, prepend=-1) != 0
+    new[starts] = True
+    return new
+
+
 def _rare_pairs(shared, buckets: int):
     """Pairs outside the dense table, packed by bucket and chunk of rows; ``at`` is twice the row's place, plus 1 for targets."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,11 +262,14 @@ def _rare_pairs(shared, buckets: int):
             bucket, chunk = bucket[order], chunk[order]
             starts = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(chunk, prepend=-1) != 0))
             at = 2 * place + _per_token(batch, "is_target", first)[rare]
-            own = vocabulary.own_counts(pairs, first)[:, rare[order]]
+            at = at[order].astype(np.int16)
+            of_word, of_before, of_text = vocabulary.own_counts(pairs, first)[:, rare[order]]
+            new_text = _text_starts(at, starts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[starts]), pa.array(chunk[starts]), _lists(pairs[rare][order], starts, pa.int64()),
-                 _lists(at[order].astype(np.int16), starts, pa.int16()), *(_lists(x, starts, pa.int32()) for x in own)],
-                ["bucket", "chunk", "pairs", "at", *OWN_COUNTS])
+                 _lists(at, starts, pa.int16()), _narrow(of_word, starts), _narrow(of_before, starts),
+                 _lists(of_text[new_text], np.cumsum(new_text)[starts] - 1, pa.int32())],
+                ["bucket", "chunk", "pairs", "at", "of_word", "of_before", "of_text"])
 
     return deal
 
@@ -256,8 +277,11 @@ def _rare_pairs(shared, buckets: int):
 def _score_bucket(shared):
     def score(table: pa.Table) -> pa.Table:
         at = pc.list_flatten(table.column("at")).to_numpy()
-        chunk = np.repeat(table.column("chunk").to_numpy(), pc.list_value_length(table.column("at")).to_numpy())
-        own = np.stack([pc.list_flatten(table.column(name)).to_numpy() for name in OWN_COUNTS])
+        sizes = pc.list_value_length(table.column("at")).to_numpy()
+        chunk = np.repeat(table.column("chunk").to_numpy(), sizes)
+        text = np.cumsum(_text_starts(at, np.cumsum(sizes) - sizes)) - 1
+        own = np.stack([_widen(table.column("of_word"), sizes), _widen(table.column("of_before"), sizes),
+                        pc.list_flatten(table.column("of_text")).to_numpy()[text]])
         rows, sums = _row_sums(shared.value, pc.list_flatten(table.column("pairs")).to_numpy(),
                                chunk * CHUNK_ROWS + (at >> 1), at & 1, own)
         chunk, place = np.divmod(rows, CHUNK_ROWS)
@@ -307,7 +331,7 @@ def score_documents(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFram
     buckets = max(MIN_BUCKETS, int(vocabulary.counts[0, 1:].sum(dtype=float) / BUCKET_TOKENS))
     rare = (stored.select("text", "is_target", "row")
             .mapInArrow(_rare_pairs(shared, buckets), "bucket int, chunk long, pairs array<long>, at array<short>, "
-                        + ", ".join(f"{name} array<int>" for name in OWN_COUNTS))
+                        "of_word binary, of_before binary, of_text array<int>")
             .groupBy("bucket").applyInArrow(_score_bucket(shared), "chunk long, at array<short>, sums array<float>"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = stored.mapInArrow(_frequent_sums(shared, dense), f"chunk long, at short, doc_id {kind}, n_tokens long, sum double")

@@ -7,12 +7,14 @@ named result as a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import baskets as mining
 from basketry.operators import fact as facts
-from basketry.operators import bundles, filters, metrics, order_reports, suggestions
+from basketry.operators import bundles, filters, metrics, order_reports, sequences, suggestions
 from basketry.operators.ranking import stage_table
 from basketry.plans.silver import silver_from_root
 from basketry.sources.tables import read_raw_tables
@@ -20,6 +22,7 @@ from basketry.sources.tables import read_raw_tables
 JOINED_COLUMNS = ("order_id", "product_id", "quantity", "unit_price", "customer_id",
                   "ordered_at", "order_total", "status")
 PRODUCT_COLUMNS = ("product_name", "category", "price")
+BACKTEST_CUTOFF = dt.datetime(2024, 7, 1)
 CUSTOMER_COLUMNS = ("customer_name", "state", "registered_at")
 
 
@@ -252,6 +255,14 @@ def customer_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return suggestions.suggest_products(suggestions.latest_baskets(lines, orders), rules)
 
 
+def next_order_rules(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.next_order_rules(_default_fact(spark, root))
+
+
+def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.backtest_rules(_default_fact(spark, root), BACKTEST_CUTOFF)
+
+
 # Orders and customers.
 
 def order_value_distribution(spark: SparkSession, root: str) -> DataFrame:

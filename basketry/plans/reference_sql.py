@@ -326,6 +326,50 @@ KPIS_BY_STATE_AND_MONTH_SQL = S + _kpis(
     "(SELECT *, CAST(date_trunc('month', ordered_at) AS DATE) AS month FROM default_fact WHERE ordered_at IS NOT NULL)",
     "state, month")
 
+NEXT_ORDER_RULES_SQL = S + """,
+dated AS (SELECT * FROM default_fact WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND ordered_at IS NOT NULL),
+placed AS (
+  SELECT order_id, ordered_at, customer_id FROM dated
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ordered_at, customer_id) = 1),
+steps AS (SELECT order_id, lead(order_id) OVER (PARTITION BY customer_id ORDER BY ordered_at, order_id) AS next_id FROM placed),
+held AS (SELECT DISTINCT order_id, product_name AS item FROM dated WHERE product_name IS NOT NULL),
+firsts AS (SELECT h.item, s.next_id FROM steps s JOIN held h USING (order_id) WHERE next_id IS NOT NULL),
+totals AS (SELECT item, count(*) AS n FROM firsts GROUP BY item)
+SELECT f.item AS antecedent, h.item AS consequent, count(*) AS step_count,
+       CAST(count(*) AS DOUBLE) / any_value(t.n) * 100 AS confidence_pct
+FROM firsts f JOIN held h ON f.next_id = h.order_id JOIN totals t ON f.item = t.item
+GROUP BY f.item, h.item HAVING count(*) >= 2"""
+RULE_BACKTEST_SQL = S + _rules("(SELECT * FROM default_fact WHERE ordered_at < TIMESTAMP '2024-07-01')") + """,
+later AS (SELECT DISTINCT order_id, product_name AS item FROM default_fact
+          WHERE ordered_at >= TIMESTAMP '2024-07-01' AND product_name IS NOT NULL AND order_id IS NOT NULL),
+later_multi AS (SELECT * FROM later QUALIFY count(*) OVER (PARTITION BY order_id) >= 2),
+single AS (SELECT item, count(*) AS n FROM later_multi GROUP BY item),
+both_items AS (SELECT a.item AS a, b.item AS b, count(*) AS n FROM later_multi a JOIN later_multi b USING (order_id) GROUP BY a.item, b.item)
+SELECT antecedent, consequent, confidence_pct AS past_confidence_pct, coalesce(s.n, 0) AS later_baskets,
+       coalesce(p.n, 0) AS later_hits, CAST(coalesce(p.n, 0) AS DOUBLE) / s.n * 100 AS later_confidence_pct
+FROM ranked LEFT JOIN single s ON antecedent = s.item LEFT JOIN both_items p ON antecedent = p.a AND consequent = p.b"""
+
+
+def _faults(table: str, key: str, **faults: str) -> str:
+    named = ", ".join(f"CASE WHEN {faults[c]} THEN '{c}' END" for c in sorted(faults))
+    return (f"SELECT '{table}' AS table_name, {key} AS row_id, [x FOR x IN [{named}] IF x IS NOT NULL] AS bad_columns "
+            f"FROM {table}")
+
+
+def _no_parent(key: str, parent: str) -> str:
+    return f"({key} IS NULL OR {key} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL))"
+
+
+QUARANTINE_BAD_ROWS_SQL = "SELECT * FROM (" + " UNION ALL ".join([
+    _faults("clientes", "id_cliente", id_cliente="id_cliente IS NULL", data_cadastro=f"{_date('data_cadastro')} IS NULL"),
+    _faults("pedidos", "id_pedido", id_pedido="id_pedido IS NULL", id_cliente=_no_parent("id_cliente", "clientes"),
+            valor_total=f"{_money('valor_total')} IS NULL", data_pedido=f"{_date('data_pedido')} IS NULL"),
+    _faults("produtos", "id_produto", id_produto="id_produto IS NULL", preco=f"{_money('preco')} IS NULL"),
+    _faults("itens_pedido", "id_pedido", id_pedido=_no_parent("id_pedido", "pedidos"),
+            id_produto=_no_parent("id_produto", "produtos"), quantidade="quantidade IS NULL",
+            preco_unitario=f"{_money('preco_unitario')} IS NULL"),
+]) + ") WHERE len(bad_columns) > 0"
+
 KPI_ORDER_COUNT_SQL = f"SELECT order_count FROM ({_DEFAULT_KPIS})"
 KPI_TOTAL_REVENUE_SQL = f"SELECT total_revenue FROM ({_DEFAULT_KPIS})"
 KPI_LINE_COUNT_SQL = f"SELECT line_count FROM ({_DEFAULT_KPIS})"

@@ -7,6 +7,7 @@ returns a lazy DataFrame; :func:`build_silver_tables` also stores tables.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from basketry.config import scratch_dir
 from basketry.functions.dates import parse_date_text
 from basketry.functions.numbers import parse_money
 from basketry.functions.text import repair_text
-from basketry.operators import cleaning, integrity
+from basketry.operators import cleaning, integrity, quarantine
 from basketry.sources.tables import (
     SILVER_SCHEMAS,
     RawTables,
@@ -169,6 +170,23 @@ def orphan_report(spark: SparkSession, root: str) -> DataFrame:
     return integrity.orphan_report(read_raw_tables(spark, root))
 
 
+def set_aside_bad_rows(raw: RawTables, root: str) -> DataFrame:
+    """Store each raw table's bad rows whole under ``root``; ``(table_name, row_id, bad_columns)`` for all of them.
+
+    ``row_id`` is the value of the table's first column.
+    """
+    listed = []
+    for name, rows in quarantine.bad_rows(raw).items():
+        write_table(rows, f"{root.rstrip('/')}/{name}")
+        stored = read_stored(rows.sparkSession, f"{root.rstrip('/')}/{name}")
+        listed.append(stored.select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("row_id"), "bad_columns"))
+    return functools.reduce(DataFrame.unionByName, listed)
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    return set_aside_bad_rows(read_raw_tables(spark, root), scratch_dir(spark, "quarantine"))
+
+
 def missing_customer_keys(spark: SparkSession, root: str) -> DataFrame:
     raw = read_raw_tables(spark, root)
     return integrity.missing_keys(raw.orders, raw.customers, "id_cliente").select(

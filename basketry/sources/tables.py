@@ -211,13 +211,14 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(stored_path(spark, path))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store ``df`` as Parquet under ``path``, to be read with :func:`read_stored`.
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+    """Store ``df`` as Parquet under ``path``, to be read with :func:`read_stored`; the folder with its rows.
 
     ``overwrite`` replaces schema and rows: it writes a new version folder, which
     counts from the moment Spark marks it complete. Until then, and for good if
     the job fails or is stopped, the previous version is the table. Older
-    versions stay, as running readers may still use them.
+    versions stay, as running readers may still use them;
+    :class:`basketry.sources.versions.VersionedTables` removes them.
     ``append`` adds to the current version and aligns ``df`` to the stored schema
     by column name, so columns it lacks become NULL and the schema does not change.
     """
@@ -227,7 +228,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         if _exists(spark, current):
             df = align_to_schema(df, spark.read.parquet(current).schema)
         df.write.mode("append").parquet(current)
-        return
+        return current
     if mode != "overwrite":
         raise ValueError(f"unknown write mode: {mode}")
     number = max((int(name.split("-")[1]) for name in _versions(spark, path)), default=0) + 1
@@ -238,3 +239,4 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         fs, staged = _fs_and_path(spark, incoming)
         fs.delete(staged, True)
         raise
+    return incoming

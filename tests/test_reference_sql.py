@@ -14,6 +14,7 @@ RAW = ["clientes", "pedidos", "produtos", "itens_pedido"]
 DIRTY_SUBSET = ["coerce_numeric_columns", "standardize_date_columns", "silver_customers", "order_line_fact",
                 "kpi_summary", "kpis_by_state", "monthly_trend_by_status", "cascading_facets", "ranked_rules",
                 "rules_by_product_id", "bundle_rules", "customer_suggestions", "rule_lift",
+                "next_order_rules", "rule_backtest", "quarantine_bad_rows",
                 "order_total_reconciliation", "repeat_customer_rate", "table_completeness", "raw_table_completeness", "orphan_report"]
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from basketry.operators import baskets as mining
 from basketry.operators.ranking import global_rank, stage_table
 
+# Steps with more pairs of products than this are spread over several tasks.
+LARGE_STEP = 4096
+
 
 def next_order_rules(fact: DataFrame, min_steps: int = 2) -> DataFrame:
     """``(antecedent, consequent, step_count, confidence_pct)`` over each order and its customer's next one.
@@ -21,7 +24,8 @@ def next_order_rules(fact: DataFrame, min_steps: int = 2) -> DataFrame:
     are left out; an order without products still comes between its neighbours.
 
     Orders are numbered by a distributed sort and joined by number, so a customer
-    with very many orders is spread over many tasks.
+    with very many orders is spread over many tasks. So are the products of two very
+    large orders that follow each other.
     """
     lines = fact.where("order_id IS NOT NULL AND customer_id IS NOT NULL AND ordered_at IS NOT NULL")
     orders = (lines.groupBy("order_id")
@@ -29,9 +33,13 @@ def next_order_rules(fact: DataFrame, min_steps: int = 2) -> DataFrame:
               .select("order_id", "items", "_first.*"))
     ranked = global_rank(orders, [F.col("ordered_at"), F.col("order_id")], ["customer_id"], "position")
     following = ranked.select("customer_id", (F.col("position") - 1).alias("position"), F.col("items").alias("next_items"))
-    steps = stage_table(ranked.join(following, ["customer_id", "position"]).select("items", "next_items"), "order-steps")
-    bought = steps.select(F.explode("items").alias("antecedent"), "next_items")
-    totals = bought.groupBy("antecedent").agg(F.count(F.lit(1)).alias("_steps"))
+    step = ["customer_id", "position"]
+    steps = stage_table(ranked.join(following, step).select(*step, "items", "next_items"), "order-steps")
+    totals = steps.select(F.explode("items").alias("antecedent")).groupBy("antecedent").agg(F.count(F.lit(1)).alias("_steps"))
+    is_large = F.size("items") * F.size("next_items") > LARGE_STEP
+    small, large = (steps.where(part).select(*step, F.explode("items").alias("antecedent"), "next_items")
+                    for part in (~is_large, is_large))
+    bought = small.unionByName(large.repartition(*step, "antecedent"))
     pairs = (bought.select("antecedent", F.explode("next_items").alias("consequent"))
              .groupBy("antecedent", "consequent").agg(F.count(F.lit(1)).alias("step_count"))
              .where(F.col("step_count") >= min_steps))

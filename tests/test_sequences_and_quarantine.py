@@ -25,6 +25,13 @@ def test_next_orders_follow_by_date_then_id(spark, scratch):
     assert sequences.next_order_rules(spark.createDataFrame([], FACT)).collect() == []
 
 
+def test_very_large_orders_give_every_pair(spark, scratch):
+    rows = [(k, c, _day(k), f"p{i}") for c, orders in ((1, (1, 2)), (2, (3, 4))) for k in orders for i in range(70)]
+    got = sequences.next_order_rules(spark.createDataFrame(rows, FACT)).collect()
+    assert len({(r.antecedent, r.consequent) for r in got}) == len(got) == 70 * 70
+    assert {tuple(r)[2:] for r in got} == {(2, 100.0)}
+
+
 def test_old_rules_are_counted_in_later_baskets(spark, scratch):
     orders = [(1, 0, "ab"), (2, 0, "ab"), (3, 0, "cd"), (4, 0, "cd"), (5, 40, "abx"), (6, 40, "ax"), (7, 40, "b"), (8, 0, "a"), (8, 40, "bx")]
     rows = [(k, 1, _day(day), item) for k, day, items in orders for item in items] + [(9, 1, None, "a"), (9, 1, None, "b")]

@@ -258,7 +258,7 @@ def bundle_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_suggestions(spark: SparkSession, root: str) -> DataFrame:
-    lines = stage_table(_default_fact(spark, root).select("order_id", "customer_id", "ordered_at", "product_name"), "lines")
+    lines = stage_table(_default_lines(spark, root).select("order_id", "customer_id", "ordered_at", "product_name"), "lines")
     orders = mining.order_baskets(lines)
     rules = mining.ranked_rules(mining.multi_item_baskets(orders))
     return suggestions.suggest_products(suggestions.latest_baskets(lines, orders), rules)

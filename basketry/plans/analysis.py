@@ -207,7 +207,7 @@ def pair_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frequent_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return mining.frequent_pairs(mining.pair_frequencies(_multi(_default_fact(spark, root))))
+    return mining.frequent_pairs(mining.pair_frequencies(_multi(_default_lines(spark, root))))
 
 
 def association_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -202,7 +202,7 @@ def item_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    return mining.pair_frequencies(_multi(_default_fact(spark, root)))
+    return mining.pair_frequencies(_multi(_default_lines(spark, root)))
 
 
 def frequent_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -79,7 +79,7 @@ def order_line_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_month(spark: SparkSession, root: str) -> DataFrame:
-    fact = _fact(spark, root)
+    fact = _lines(spark, root)
     return (fact.where(F.col("ordered_at").isNotNull())
             .select("order_id", metrics.order_month().alias("order_month")).distinct())
 

@@ -198,7 +198,7 @@ def multi_item_baskets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    return mining.item_frequencies(_multi(_default_fact(spark, root)))
+    return mining.item_frequencies(_multi(_default_lines(spark, root)))
 
 
 def pair_frequencies(spark: SparkSession, root: str) -> DataFrame:

@@ -114,7 +114,7 @@ def cascading_facets(spark: SparkSession, root: str) -> DataFrame:
 # KPIs.
 
 def _default_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.kpis(_default_fact(spark, root))
+    return metrics.kpis(_default_lines(spark, root))
 
 
 def kpi_order_count(spark: SparkSession, root: str) -> DataFrame:

@@ -194,7 +194,7 @@ def order_baskets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def multi_item_baskets(spark: SparkSession, root: str) -> DataFrame:
-    return _multi(_default_fact(spark, root))
+    return _multi(_default_lines(spark, root))
 
 
 def item_frequencies(spark: SparkSession, root: str) -> DataFrame:

@@ -264,7 +264,7 @@ def customer_suggestions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def next_order_rules(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.next_order_rules(_default_fact(spark, root))
+    return sequences.next_order_rules(_default_lines(spark, root))
 
 
 def rule_backtest(spark: SparkSession, root: str) -> DataFrame:

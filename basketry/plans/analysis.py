@@ -141,7 +141,7 @@ def kpi_lines_per_basket(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.kpi_summary(_fact(spark, root))
+    return metrics.kpi_summary(_lines(spark, root))
 
 
 def kpis_by_state(spark: SparkSession, root: str) -> DataFrame:

@@ -268,7 +268,7 @@ def next_order_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.backtest_rules(_default_fact(spark, root), BACKTEST_CUTOFF)
+    return sequences.backtest_rules(_default_lines(spark, root), BACKTEST_CUTOFF)
 
 
 # Orders and customers.

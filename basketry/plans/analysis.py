@@ -249,7 +249,7 @@ def rules_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_lift(spark: SparkSession, root: str) -> DataFrame:
-    return mining.rules_by_lift(_multi(_default_fact(spark, root)))
+    return mining.rules_by_lift(_multi(_default_lines(spark, root)))
 
 
 def bundle_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -35,7 +35,7 @@ def basket_insights(spark: SparkSession, silver_root: str, out_root: str,
     """
     root = out_root.rstrip("/")
     silver = load_silver_tables(spark, silver_root)
-    fact = filters.apply_filters(facts.fact_from_silver(silver), statuses, states, categories)
+    fact = filters.apply_filters(facts.counted_fact(silver, ["state"]), statuses, states, categories)
     write_table(fact, f"{root}/_filtered_fact")
     stored = read_stored(spark, f"{root}/_filtered_fact")
 

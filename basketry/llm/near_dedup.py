@@ -15,8 +15,9 @@ documents form a component, named by its smallest identifier.
    likelihood from both sketches, then confirmed on the full sets. A group is done
    when its other members are in one component, as groups of copies mostly are.
 5. Members of other groups are put on shelves of bounded size with their
-   neighbours. A task compares the full sets on two shelves that share a band
-   value, and returns only links that join components.
+   neighbours. Full sets are compared on shelves that share a band value: the
+   smaller shelf of a pair goes to the larger one, which takes many of them at
+   once. Only links that join components are returned.
 
 Odd input: null and empty texts, and texts without words, have an empty set and
 are linked with nothing. Rows with a null identifier are returned, unlinked.
@@ -49,6 +50,7 @@ RATE = 20.0
 LARGEST = (1 << 16) - 1
 ESTIMATE_AT_LEAST = 0.55
 SHELF_SHINGLES = 1 << 17
+FILTER_BITS = 1 << 26
 SETTLED_DOCUMENTS = 100
 _IN_WORD = word_table()
 
@@ -146,6 +148,20 @@ def _estimate(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series)
     return pd.Series(np.concatenate([*parts, np.empty(0)]))
 
 
+def _likely_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All ``rows`` whose identifier is in ``ids``, and few others.
+
+    A bitmap of hashed identifiers, of fixed size, drops rows where they are read, so
+    that their texts are not shuffled. An exact join here would be planned before it.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bucket, position = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmaps = ids.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bitmaps), bucket == F.col("bucket"))
+            .where(F.getbit(byte, (position % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def _with_pivots(bands: DataFrame) -> DataFrame:
     """Members of groups of two or more; a group's pivot is its smallest member."""
     groups = bands.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
@@ -177,9 +193,9 @@ def _open_groups(members: DataFrame) -> DataFrame:
 
 
 def _shelves(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``(doc_id, component, settled, shelf)``: neighbours share shelves of about ``SHELF_SHINGLES`` shingles.
+    """``(doc_id, component, settled, shelf, volume)``: neighbours share shelves of about ``SHELF_SHINGLES`` shingles.
 
-    A document's neighbourhood is the largest of its groups. Large components have
+    ``volume`` is the mean number of shingles on shelves of that neighbourhood. A document's neighbourhood is the largest of its groups. Large components have
     shelves of their own, marked ``settled``, as their members need no comparison.
     """
     crowds = members.groupBy("band").agg(F.count("*").alias("crowd"))
@@ -188,20 +204,39 @@ def _shelves(members: DataFrame, sizes: DataFrame) -> DataFrame:
     large = (homes.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") >= SETTLED_DOCUMENTS)
              .select("component", F.col("component").alias("settled")))
     placed = homes.join(large, "component", "left").withColumn("place", F.xxhash64("home", "settled"))
-    slots = placed.groupBy("place").agg(F.ceil(F.sum("n_shingles") / SHELF_SHINGLES).alias("slots"))
+    slots = (placed.groupBy("place").agg(F.sum("n_shingles").alias("total"))
+             .withColumn("slots", F.ceil(F.col("total") / SHELF_SHINGLES)))
     return placed.join(slots, "place").select(
         "doc_id", "component", "settled",
-        F.xxhash64("place", F.pmod(F.xxhash64("doc_id"), F.col("slots"))).alias("shelf"))
+        F.xxhash64("place", F.pmod(F.xxhash64("doc_id"), F.col("slots"))).alias("shelf"),
+        F.ceil(F.col("total") / F.col("slots")).alias("volume"))
 
 
 def _shelf_pairs(members: DataFrame, shelves: DataFrame) -> DataFrame:
-    """``(low, high)``: shelves with members of one group, less pairs within one settled component."""
-    held = (members.select("band", "doc_id").join(shelves, "doc_id").groupBy("band", "shelf", "settled")
+    """``(host, guest, volume)``: shelves with members of one group, less pairs within one settled component.
+
+    The host is the larger shelf; ``volume`` is the guest's.
+    """
+    held = (members.select("band", "doc_id").join(shelves, "doc_id").groupBy("band", "shelf", "settled", "volume")
             .agg(F.count("*").alias("n")))
+    x, y = (F.struct(F.col(f"{side}.volume").alias("volume"), F.col(f"{side}.shelf").alias("shelf")) for side in "xy")
     return (held.alias("x").join(held.alias("y"), "band")
             .where("x.shelf < y.shelf OR (x.shelf = y.shelf AND x.n > 1)")
             .where("x.settled IS NULL OR y.settled IS NULL OR x.settled != y.settled")
-            .select(F.col("x.shelf").alias("low"), F.col("y.shelf").alias("high")).distinct())
+            .select(F.greatest(x, y).alias("larger"), F.least(x, y).alias("smaller"))
+            .select(F.col("larger.shelf").alias("host"), F.col("smaller.shelf").alias("guest"), "smaller.volume").distinct())
+
+
+def _visits(pairs: DataFrame) -> DataFrame:
+    """``(host, load, side, shelf)``: the shelves that each task reads, the host as side 0 and its guests as side 1.
+
+    Guests come in loads of about ``SHELF_SHINGLES`` shingles. So a guest is sent once
+    for each host, and a host once for each load, not once for each pair.
+    """
+    loads = pairs.groupBy("host").agg(F.ceil(F.sum("volume") / SHELF_SHINGLES).alias("loads"))
+    guests = pairs.join(loads, "host").select(
+        "host", F.pmod(F.xxhash64("guest"), F.col("loads")).alias("load"), F.lit(1).alias("side"), F.col("guest").alias("shelf"))
+    return guests.union(guests.select("host", "load", F.lit(0), "host").distinct())
 
 
 def joining_links(low: int, high: int, table: pa.Table) -> list[tuple[int, int]]:
@@ -228,18 +263,17 @@ def joining_links(low: int, high: int, table: pa.Table) -> list[tuple[int, int]]
     return links
 
 
-def _shelf_links(key: tuple, table: pa.Table) -> pa.Table:
-    links = joining_links(key[0].as_py(), key[1].as_py(), table)
+def _shelf_links(table: pa.Table) -> pa.Table:
+    links = joining_links(0, 1, table.drop_columns("shelf").rename_columns({"side": "shelf"}))
     return pa.table({name: pa.array([x[k] for x in links], pa.int64()) for k, name in enumerate("ab")})
 
 
 def _links_across_shelves(members: DataFrame, profiles: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
     """Links that join components of groups which their pivots left apart."""
     shelves = work.store(_shelves(members, profiles.select("doc_id", "n_shingles")))
-    pairs = _shelf_pairs(members, shelves)
-    tasks = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("shelf"))
-    return (tasks.join(shelves.drop("settled").join(sets, "doc_id"), "shelf")
-            .groupBy("low", "high").applyInArrow(_shelf_links, "a long, b long"))
+    visits = work.store(_visits(work.store(_shelf_pairs(members, shelves))))
+    return (visits.join(shelves.select("doc_id", "component", "shelf").join(sets, "doc_id"), "shelf")
+            .groupBy("host", "load").applyInArrow(_shelf_links, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -260,7 +294,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = work.store(_with_pivots(bands))
     candidates = members.select("doc_id").distinct()
     leaders = work.store(leaders.join(candidates, "doc_id", "left_semi"))
-    sets = work.store(texts.join(leaders.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = work.store(_likely_rows(texts, leaders.select("doc_id")).dropDuplicates(["doc_id"])
                       .mapInArrow(_set_rows, "doc_id long, shingles array<long>"))
     others = members.where("doc_id != pivot")
     links = work.store(_confirmed(others.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct(),

@@ -99,6 +99,22 @@ def test_links_between_shelves_join_the_same_components_as_all_pairs(high):
     assert joined(links) == joined(every)
 
 
+def test_a_large_shelf_is_read_once_for_many_small_ones(spark):
+    pairs = [(1, guest, 10) for guest in range(2, 302)] + [(1, 1, 50_000), (2, 3, 10)]
+    visits = near_dedup._visits(spark.createDataFrame(pairs, "host long, guest long, volume long")).collect()
+    hosts = {(v.host, v.load) for v in visits if v.side == 0 and v.shelf == v.host}
+    guests = {(v.host, v.shelf): (v.host, v.load) for v in visits if v.side == 1}
+    assert set(guests) == {(host, guest) for host, guest, _ in pairs} and set(guests.values()) == hosts
+    assert len(hosts) == 2 and len(visits) == len(pairs) + len(hosts)
+
+
+def test_texts_without_candidates_are_dropped_before_any_shuffle(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text")
+    likely = near_dedup._likely_rows(docs, docs.where("doc_id % 100 = 7").select("doc_id"))
+    found = {r.doc_id for r in likely.collect()}
+    assert found >= set(range(7, 20_000, 100)) and len(found) < 220
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.exact_duplicates, near_dedup.near_duplicates,
                                       chunk_dedup.repeated_passages])
 def test_empty_tables_give_empty_results(spark, operator):

@@ -1,10 +1,10 @@
 """Licence notices in documents, by a trained paragraph classifier.
 
 Paragraphs are lines, and lines joined with the next one where their sentence goes
-on. Each is described by hashed words and word pairs. A multinomial logistic
-regression with sparse weights, trained on notices, their parts, refusals and other
-text, names the licence family or ``unknown``. How sure it must be is calibrated on
-held-out text of the unknown class. The family is then confirmed by comparing the
+on. Each is described by its words and word pairs that notices or refusals also use.
+A multinomial logistic regression with sparse weights, trained on notices, their
+parts, refusals and all other lines of the documents, names the licence family or
+``unknown``. One in four of these lines is held out and sets how sure it must be. The family is then confirmed by comparing the
 paragraph's terms with that family's notices; one that is closer to a refusal, such
 as "not licensed under", is no notice. Only DataFrame functions and Spark's own
 models run here.
@@ -18,14 +18,15 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.license_notices import NAMES, NOTICES, OTHER_LEGAL_WORDS, refusals
 
-TRAINING_PARAGRAPHS = 2000
+# Other lines count together as at most so many examples, or they would outweigh the notices.
+OTHER_TEXT_WEIGHT = 1500
 FALSE_ALARMS = 0.01
 MIN_OVERLAP = 0.6
 # Lines with these words may be notices, so they don't serve as examples of other text.
@@ -47,9 +48,9 @@ def _terms(text: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """``(doc_id, paragraph, text, following)`` for each line with words; paragraphs count from 0.
+    """``(doc_id, row, paragraph, text, following)`` for each line with words; paragraphs count from 0.
 
-    ``following`` is the next line where the sentence may go on there, else null.
+    ``row`` tells documents apart whose identifiers repeat. ``following`` is the next line where the sentence may go on there, else null.
     """
     def units(lines: Column) -> Column:
         following = lambda i: F.get(lines, i + 1)
@@ -58,20 +59,21 @@ def paragraphs(docs: DataFrame) -> DataFrame:
             F.when(line.rlike(OPEN_END) & following(i).rlike(r"\S"), following(i)).alias("following")))
 
     lines = F.get(F.transform(F.array(F.split(F.col("text").cast("string"), "\n")), units), F.lit(0))
-    return docs.select("doc_id", F.inline(lines)).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return numbered.select("doc_id", "row", F.inline(lines)).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
 
 
 class LicenseModel(NamedTuple):
     """The classifier, its classes in order, and the probability that a family needs."""
 
-    hashing: HashingTF
+    counting: CountVectorizerModel
     classifier: LogisticRegressionModel
     families: list[str]
     needed: float
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``terms``, ``family`` and ``probability``."""
-        scored = self.classifier.transform(self.hashing.transform(rows.withColumn("terms", _terms(F.col("text")))))
+        scored = self.classifier.transform(self.counting.transform(rows.withColumn("terms", _terms(F.col("text")))))
         chances = vector_to_array("probability")
         best = F.array_max(F.slice(chances, 2, len(self.families)))
         names = F.array(*map(F.lit, self.families))
@@ -82,8 +84,8 @@ class LicenseModel(NamedTuple):
                 .withColumn("probability", F.col("best")).select(*rows.columns, "terms", "family", "probability"))
 
 
-def _training_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Labelled paragraphs: notices and their halves, legal phrases, and plain lines of documents."""
+def _known_paragraphs(spark: SparkSession) -> DataFrame:
+    """Labelled paragraphs: notices and their halves, refusals and legal phrases."""
     families = list(NOTICES)
     known = []
     for label, family in enumerate(families, 1):
@@ -94,25 +96,34 @@ def _training_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 known += [(" ".join(words[:len(words) // 2]), float(label)), (" ".join(words[len(words) // 2:]), float(label))]
     known += [(text, 0.0) for text in (*OTHER_LEGAL_WORDS, *(r for family in families for r in refusals(family)))
               for _ in range(4)]
-    # The lowest hashes choose the same lines however the documents are stored.
-    plain = (docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "text"))
+    return spark.createDataFrame(known, "text string, label double").withColumn("terms", _terms(F.col("text")))
+
+
+def _other_lines(docs: DataFrame, counting: CountVectorizerModel) -> DataFrame:
+    """``(features, spare, lines)``: every line that can't be a notice; lines with equal features are one row."""
+    lines = (docs.select(F.explode(F.split(F.col("text").cast("string"), "\n")).alias("text"))
              .where(~F.col("text").rlike(POSSIBLE_NOTICE) & (F.length("text") > 0))
-             .orderBy(F.xxhash64("doc_id", "line", "text")).limit(TRAINING_PARAGRAPHS).select("text"))
-    return spark.createDataFrame(known, "text string, label double").union(plain.withColumn("label", F.lit(0.0)))
+             .select((F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("spare"), _terms(F.col("text")).alias("terms")))
+    return counting.transform(lines).groupBy("features", "spare").agg(F.count("*").alias("lines"))
 
 
 def train(docs: DataFrame) -> LicenseModel:
-    """Fit to the notices and a bounded sample of other lines; one line in four calibrates the unknown class."""
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True)
-    rows = _training_rows(docs.sparkSession, docs).withColumn("terms", _terms(F.col("text"))).persist()
-    spare = (F.col("label") == 0) & (F.pmod(F.xxhash64("text"), F.lit(4)) == 0) & ~F.col("text").rlike(POSSIBLE_NOTICE)
-    regression = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=30)
-    fitted = regression.fit(hashing.transform(rows.where(~spare)))
-    chances = vector_to_array("probability")
-    doubt = fitted.transform(hashing.transform(rows.where(spare))).select((1 - chances[0]).alias("known"))
-    highest = doubt.agg(F.percentile("known", F.lit(1 - FALSE_ALARMS))).first()[0]
-    rows.unpersist()
-    return LicenseModel(hashing, fitted, list(NOTICES), max(0.3, highest or 0.0))
+    """Fit to the notices and all other lines; one such line in four calibrates the unknown class."""
+    known = _known_paragraphs(docs.sparkSession)
+    vocabulary = sorted(row[0] for row in known.select(F.explode("terms")).distinct().collect())
+    counting = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+    other = _other_lines(docs, counting).persist()
+    total = other.where("NOT spare").agg(F.sum("lines")).first()[0] or 1
+    examples = counting.transform(known).select("features", "label", F.lit(1.0).alias("weight")).union(
+        other.where("NOT spare").select("features", F.lit(0.0), F.col("lines") * F.lit(min(1.0, OTHER_TEXT_WEIGHT / total))))
+    regression = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=30, weightCol="weight")
+    fitted = regression.fit(examples)
+    # Rounded up to ten-thousandths, so that the percentile keeps few different values.
+    doubt = F.ceil((1 - vector_to_array("probability")[0]) * 10_000) / 10_000
+    highest = (fitted.transform(other.where("spare")).select(doubt.alias("known"), "lines")
+               .agg(F.percentile("known", F.lit(1 - FALSE_ALARMS), F.col("lines"))).first()[0])
+    other.unpersist()
+    return LicenseModel(counting, fitted, list(NOTICES), max(0.3, highest or 0.0))
 
 
 def _likeness(templates: str, terms: Column) -> Column:
@@ -133,7 +144,8 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """``(doc_id, paragraph, family, probability, overlap)``: confirmed licence notices.
 
     A line that is no notice by itself is judged again together with the next one,
-    and counts if both are more like a notice than the next line is alone.
+    and counts if both are more like a notice than the next line is alone. The next
+    line is then no second notice of that family.
     """
     all_terms = lambda name: F.transform(name, _terms).alias(name)
     templates = docs.sparkSession.createDataFrame(
@@ -141,8 +153,11 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     ).select("family", all_terms("notices"), all_terms("refusals"))
     alone = _confirmed(paragraphs(docs), model, templates).where("family IS NOT NULL OR following IS NOT NULL")
     known = F.col("family").isNotNull()
-    read = alone.select("doc_id", "paragraph", F.when(known, F.col("text")).otherwise(F.concat_ws(" ", "text", "following")).alias("text"),
+    read = alone.select("doc_id", "row", "paragraph", F.when(known, F.col("text")).otherwise(F.concat_ws(" ", "text", "following")).alias("text"),
                         F.when(~known, F.col("following")).alias("following"))
     both = F.col("following").isNull() | (_likeness("notices", _terms(F.col("text"))) > _likeness("notices", _terms(F.col("following"))))
+    end = F.when(F.col("following").isNotNull(), F.struct((F.col("paragraph") + 1).alias("paragraph"), "family"))
     return (_confirmed(read, model, templates).where(F.col("family").isNotNull() & both)
+            .withColumn("told", F.lag(end).over(Window.partitionBy("row").orderBy("paragraph")))
+            .where(~F.col("told").eqNullSafe(F.struct("paragraph", "family")))
             .select("doc_id", "paragraph", "family", "probability", "overlap"))

@@ -46,6 +46,13 @@ def test_a_notice_over_two_lines_is_found_once(spark):
     assert sorted(found) == [(1, "gpl"), (2, "mit"), (3, "mit")]
 
 
+def test_every_other_line_is_learnt_from(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('a stone of the river ', id, '\nunder this garden ', id) AS text")
+    model = license_scan.train(docs)
+    lines = license_scan._other_lines(docs, model.counting).groupBy("spare").sum("lines").collect()
+    assert sum(r[1] for r in lines) == 6000 and len(lines) == 2
+
+
 def test_empty_tables_and_clashing_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, family int, notices string")
     assert license_scan.find_licenses(empty, license_scan.train(empty)).collect() == []

@@ -29,3 +29,13 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     plan = _plan(analysis.kpi_total_revenue(spark, f"{data_dir}/sf0.001"))
     assert "quantidade" in plan and "preco_unitario" in plan
     assert "nome_produto" not in plan and "nome," not in plan
+
+
+@pytest.mark.parametrize("name", ["filter_by_status", "zero_fill_measures"])
+def test_lines_are_shuffled_without_their_products_text(spark, data_dir, name):
+    plan = _plan(getattr(analysis, name)(spark, f"{data_dir}/sf0.001")).splitlines()
+    lines = [n for n, line in enumerate(plan) if "Scan parquet" in line and "id_produto" in line and "quantidade" in line]
+    assert lines
+    for scan in lines:
+        shuffle = max(n for n in range(scan) if "Exchange hashpartitioning(order_id" in plan[n])
+        assert not any("Join" in line for line in plan[shuffle:scan]), "lines are widened before they are shuffled"
